@@ -57,7 +57,7 @@ def route_clusters(routes: DataFrame, seeds: tuple[int, ...] = (42, 43, 44, 45),
     feats = routes.select("route_label", *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES])
     med = exact_quantiles(feats, [], "avg_distance_km", {"_md": 0.5}, many_distinct=True)
     feats = attach_scalars(feats, med).withColumn("avg_distance_km", F.coalesce("avg_distance_km", "_md")).drop("_md")
-    vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="features").transform(feats).cache()
+    vec = VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="features").transform(feats).checkpoint()
     best = None
     for seed in seeds:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||").fit(vec)
@@ -66,7 +66,7 @@ def route_clusters(routes: DataFrame, seeds: tuple[int, ...] = (42, 43, 44, 45),
             best = (cost, model)
     labelled = best[1].transform(vec).select("route_label", *CLUSTER_FEATURES,
                                              F.col("prediction").cast("int").alias("cluster_label"))
-    vec.unpersist()
+
     return name_clusters(labelled, "cluster_label").select("route_label", "cluster_label", "cluster_name")
 
 

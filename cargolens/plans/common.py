@@ -1,15 +1,73 @@
-"""Shared inputs of the jobs: the cleaned shipments of a data folder."""
+"""Shared inputs of the jobs: the cleaned shipments of a data folder.
+
+The cleaned table is landed once per input version: :func:`load_shipments` writes it as
+Parquet under the shared checkpoint folder, keyed by a fingerprint of the input files,
+and every job reads that table.  Summaries then start from a plain columnar scan
+(filters and column pruning reach the files) instead of re-running the cleaning, and
+the query plans stay small.  The quality report and validation messages are written
+next to it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cargolens.operators.clean import clean_orders
-from cargolens.sources.tables import read_table
+from cargolens.operators.clean import clean_orders, quality_report, validation_messages
+from cargolens.schema import CLEAN_COLUMNS
+from cargolens.session import work_dir
+from cargolens.sources.tables import fingerprint, path_exists, read_table, table_path
 
+LANDED_VERSION = "1"
+CLEAN_INPUTS = ["shipment_orders", "state_geo", "factory_sites"]
 
-def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned canonical shipments of ``data_dir`` (lazy; nothing is written)."""
+
+def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning plan itself (lazy, nothing written)."""
     return clean_orders(read_table(spark, data_dir, "shipment_orders"),
                         read_table(spark, data_dir, "state_geo"),
                         read_table(spark, data_dir, "factory_sites"))
+
+
+def landed_path(spark: SparkSession, data_dir: str) -> str:
+    key = fingerprint(spark, [table_path(data_dir, t) for t in CLEAN_INPUTS])
+    return work_dir(spark, "landed", f"v{LANDED_VERSION}-{key}")
+
+
+def land_shipments(spark: SparkSession, data_dir: str, target: str | None = None,
+                   partition_by_month: bool = False) -> str:
+    """Write the cleaned shipments, the quality report and validation messages; return the path.
+
+    Rows are sorted by order date within each file so Parquet row-group statistics let
+    date filters skip data; ``partition_by_month`` additionally lays the table out in
+    ``order_month=`` folders for partition pruning on very large tables.
+    """
+    target = target or landed_path(spark, data_dir)
+    cleaned = clean_shipments(spark, data_dir)
+    writer = cleaned.sortWithinPartitions("order_month", "order_date").write.mode("overwrite")
+    if partition_by_month:
+        writer = writer.partitionBy("order_month")
+    writer.parquet(f"{target}/shipments")
+    written = spark.read.parquet(f"{target}/shipments")
+    quality_report(read_table(spark, data_dir, "shipment_orders"), written) \
+        .write.mode("overwrite").parquet(f"{target}/quality_report")
+    msgs = validation_messages(read_table(spark, data_dir, "shipment_orders").columns)
+    spark.createDataFrame([(m,) for m in msgs], "message string").write.mode("overwrite") \
+        .parquet(f"{target}/validation_messages")
+    spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").json(f"{target}/_complete")
+    return target
+
+
+def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned canonical shipments of ``data_dir``, landed on first use."""
+    target = landed_path(spark, data_dir)
+    if not path_exists(spark, f"{target}/_complete"):
+        land_shipments(spark, data_dir, target)
+    return spark.read.parquet(f"{target}/shipments").select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
+
+
+def landed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = landed_path(spark, data_dir)
+    if not path_exists(spark, f"{target}/_complete"):
+        land_shipments(spark, data_dir, target)
+    return spark.read.parquet(f"{target}/quality_report")

@@ -16,17 +16,16 @@ from cargolens.operators import filters as FL
 from cargolens.operators import rankings as R
 from cargolens.operators import summaries as S
 from cargolens.operators import timeseries as T
-from cargolens.operators.clean import quality_report as _quality_report
-from cargolens.plans.common import load_shipments
-from cargolens.sources.tables import read_table
+from cargolens.plans.common import landed_quality_report, load_shipments
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed cleaned shipments table (written on first use, with its quality report)."""
     return load_shipments(spark, data_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _quality_report(read_table(spark, data_dir, "shipment_orders"), load_shipments(spark, data_dir))
+    return landed_quality_report(spark, data_dir)
 
 
 def filtered_shipments(spark: SparkSession, data_dir: str, filters: FL.DashboardFilters | None = None) -> DataFrame:
