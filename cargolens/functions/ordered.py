@@ -39,12 +39,16 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list, sums: list[str] =
                  idx_col: str = "_idx", cum_prefix: str = "_cum_", n_parts: int | None = None) -> DataFrame:
     """Add a per-key 1-based row index and inclusive running sums in ``order``.
 
-    ``order`` must make rows unique within a key for a deterministic index.
+    ``order`` must make rows unique within a key for a deterministic index.  The
+    range-partitioned rows are materialised once (a reliable checkpoint in the shared
+    folder), so this call runs a job.
     """
     n = n_parts or shuffle_partitions(df.sparkSession)
     order_cols = [_as_col(c) for c in order]
+    # The partition tag is read by two branches (local scan and partition totals); the
+    # tagged rows are checkpointed so both see one evaluation of the range split.
     ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())).checkpoint()
     w_local = Window.partitionBy("_pid", *keys).orderBy(*order_cols)
     w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_lidx", F.row_number().over(w_local))

@@ -6,8 +6,10 @@ Design choices for scale:
   thousands of values, beyond what tree binning handles; each is encoded as the mean
   lead time of its value on the training split (unseen values get the global mean).
   The encoders are small (feature, value, mean) tables joined back by value.
-* Models are MLlib ``GBTRegressor`` / ``GBTClassifier`` (distributed tree boosting);
-  the classifier uses class-balanced weights.
+* Models are MLlib ``GBTRegressor`` (absolute loss) / ``GBTClassifier`` (distributed
+  tree boosting); the classifier uses class-balanced weights.  They train on the strict
+  history features (route statistics from earlier shipments only), so no training row
+  sees its own outcome.
 * The 10 % / 90 % bounds are split-conformal: quantiles of hold-out residuals per ship
   mode (global fallback) added to the point prediction, so they need no quantile loss.
 * Folds are assigned by a seeded hash order within each class, numbered with the
@@ -49,6 +51,9 @@ class ModelParams:
     depth: int = 6
     step: float = 0.1
     max_bins: int = 64
+    # absolute loss: lead times have a long tail of months-late shipments that squared
+    # loss chases; the median-seeking loss keeps typical predictions stable
+    reg_loss: str = "absolute"
 
 
 def stratified_folds(train: DataFrame, seed: int = 42, k: int = 5) -> DataFrame:
@@ -71,14 +76,24 @@ def add_group_means(rows: DataFrame) -> DataFrame:
     return out
 
 
-def fit_target_encoders(train: DataFrame, target: str = "lead_time_days") -> DataFrame:
+def fit_target_encoders(train: DataFrame, target: str = "lead_time_days", prior_weight: float = 20.0) -> DataFrame:
+    """Mean target per category value, shrunk toward the global mean.
+
+    ``encoding = (sum + prior_weight * global_mean) / (count + prior_weight)``: a value
+    seen a few times gets mostly the global mean, so the encoding does not hand the
+    trees the training rows' own targets.
+    """
     long = train.select(F.col(target).cast("double").alias("_y"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.coalesce(F.col(c).cast("string"), F.lit("Unknown")).alias("value"))
         for c in CATEGORICAL_FEATURES])).alias("_kv")).select("_y", "_kv.*")
-    enc = long.groupBy("feature", "value").agg(F.avg("_y").alias("encoding"))
-    glob = train.agg(F.avg(F.col(target).cast("double")).alias("encoding")).select(
-        F.lit("__global__").alias("feature"), F.lit(None).cast("string").alias("value"), "encoding")
-    return enc.unionByName(glob)
+    glob = train.agg(F.avg(F.col(target).cast("double")).alias("_g"))
+    stats = long.groupBy("feature", "value").agg(F.sum("_y").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    enc = attach_scalars(stats, glob).select(
+        "feature", "value",
+        ((F.col("_s") + F.lit(prior_weight) * F.col("_g")) / (F.col("_n") + F.lit(prior_weight))).alias("encoding"))
+    glob_row = glob.select(F.lit("__global__").alias("feature"), F.lit(None).cast("string").alias("value"),
+                           F.col("_g").alias("encoding"))
+    return enc.unionByName(glob_row)
 
 
 def apply_target_encoders(rows: DataFrame, encoders: DataFrame) -> DataFrame:
@@ -140,7 +155,7 @@ def fit_models(spark: SparkSession, feats: DataFrame, context: DataFrame, params
     imputer = Imputer(inputCols=inputs, outputCols=[f"{c}_imp" for c in inputs], strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_imp" for c in inputs], outputCol="features")
     reg = GBTRegressor(labelCol="_label_reg", featuresCol="features", predictionCol="pred_lead",
-                       maxIter=p.reg_iter, maxDepth=p.depth, stepSize=p.step, maxBins=p.max_bins, seed=p.seed)
+                       lossType=p.reg_loss, maxIter=p.reg_iter, maxDepth=p.depth, stepSize=p.step, maxBins=p.max_bins, seed=p.seed)
     counts = train.groupBy("delay_label").count().collect()
     n_all = sum(r["count"] for r in counts)
     weights = {r["delay_label"]: n_all / (2.0 * r["count"]) for r in counts}

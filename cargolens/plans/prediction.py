@@ -25,7 +25,7 @@ from cargolens.plans.common import load_shipments
 from cargolens.session import work_dir
 from cargolens.sources.tables import read_table
 
-MODEL_VERSION = "1"
+MODEL_VERSION = "4"
 
 
 def _ships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,8 @@ def ensure_models(spark: SparkSession, data_dir: str, params: M.ModelParams | No
     if bundle is not None:
         return bundle
     ships = _ships(spark, data_dir)
-    feats = FE.model_features(ships).checkpoint()
+    # strict history: route statistics of a training row use only earlier shipments
+    feats = FE.model_features(ships, mode="strict").checkpoint()
     ctx = FE.context_tables(FE.training_frame(ships)).checkpoint()
     holdout: list = []
     bundle = M.fit_models(spark, feats, ctx, params, holdout_out=holdout)
@@ -220,7 +221,7 @@ def cross_validated_metrics(spark: SparkSession, data_dir: str, folds: int = 5,
     """Per-fold and mean recall, F1, AUC (classifier) and MAE (regressor) over 5 folds."""
     p = params or M.ModelParams(reg_iter=20, clf_iter=20, depth=5)
     ships = _ships(spark, data_dir)
-    feats = FE.model_features(ships).checkpoint()
+    feats = FE.model_features(ships, mode="strict").checkpoint()
     ctx = FE.context_tables(FE.training_frame(ships)).checkpoint()
     fold_of = M.stratified_folds(feats, p.seed, folds).select("order_id", F.col("fold").alias("_cv_fold"))
     base = feats.join(fold_of, "order_id").checkpoint()
