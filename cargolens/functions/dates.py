@@ -13,13 +13,23 @@ DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy"]
 _MICROS_PER_DAY = 86_400_000_000
 
 
+# The text shape that each accepted format can parse, in the same order.
+DATE_SHAPES = [r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", r"^\d{4}-\d{2}-\d{2}$", r"^\d{1,2}/\d{1,2}/\d{4}$"]
+
+
 def parse_date(col: Column | str) -> Column:
     """Parse ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS`` or month-first ``M/D/YYYY``; else null.
 
     Strict parsing: impossible calendar dates and junk text give null instead of failing.
+    Each value is routed by its shape to the one format that can read it, so junk text
+    costs a regex test instead of three failed parses.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in DATE_FORMATS])
+    expr = None
+    for shape, fmt in zip(DATE_SHAPES, DATE_FORMATS):
+        parsed = F.try_to_timestamp(c, F.lit(fmt))
+        expr = F.when(c.rlike(shape), parsed) if expr is None else expr.when(c.rlike(shape), parsed)
+    return expr
 
 
 def days_between_floor(start: Column | str, end: Column | str) -> Column:
