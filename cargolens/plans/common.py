@@ -42,9 +42,11 @@ def land_shipments(spark: SparkSession, data_dir: str, target: str | None = None
     date filters skip data; ``partition_by_month`` additionally lays the table out in
     ``order_month=`` folders for partition pruning on very large tables.
     """
+    # an explicit target must be new; the default path under the shared folder is ours
+    mode = "errorifexists" if target else "overwrite"
     target = target or landed_path(spark, data_dir)
     cleaned = clean_shipments(spark, data_dir)
-    writer = cleaned.sortWithinPartitions("order_month", "order_date").write.mode("overwrite")
+    writer = cleaned.sortWithinPartitions("order_month", "order_date").write.mode(mode)
     if partition_by_month:
         writer = writer.partitionBy("order_month")
     writer.parquet(f"{target}/shipments")
@@ -62,12 +64,12 @@ def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned canonical shipments of ``data_dir``, landed on first use."""
     target = landed_path(spark, data_dir)
     if not path_exists(spark, f"{target}/_complete"):
-        land_shipments(spark, data_dir, target)
+        land_shipments(spark, data_dir)
     return spark.read.parquet(f"{target}/shipments").select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
 
 
 def landed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     target = landed_path(spark, data_dir)
     if not path_exists(spark, f"{target}/_complete"):
-        land_shipments(spark, data_dir, target)
+        land_shipments(spark, data_dir)
     return spark.read.parquet(f"{target}/quality_report")

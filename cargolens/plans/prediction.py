@@ -176,8 +176,10 @@ def _scored_requests(spark: SparkSession, data_dir: str, bundle: M.ModelBundle |
 def batch_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every request and write the scored rows as CSV with a header."""
     out = _scored_requests(spark, data_dir).select(*SCORE_COLUMNS)
+    # a caller's folder is never replaced; the default one under the shared folder is ours
+    mode = "errorifexists" if output_dir else "overwrite"
     target = output_dir or work_dir(spark, "scored_requests", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    out.write.mode("overwrite").option("header", True).csv(target)
+    out.write.mode(mode).option("header", True).csv(target)
     return spark.read.option("header", True).schema(
         "request_id bigint, predicted_lead_days double, lower_days double, upper_days double, "
         "delay_probability double, risk_band string, error string").csv(target)
