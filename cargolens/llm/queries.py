@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import contamination, dialogue, near_text, passages, tokens
+from cargolens.llm import contamination, dialogue, language, licenses, mixture, near_text, passages, tokens, toxicity, vectors
 from cargolens.sources.tables import read_table
 
 
@@ -43,3 +43,36 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = near_text.near_duplicates(docs, shingle_words=4)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with one label whose cosine is at least 0.98."""
+    return vectors.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a fourth of them, by checksum of the id, is never trained on."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language.train(docs.where(~held_out))
+    found = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, and to which shards they go."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    drawn = mixture.assign_draws(docs)
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), "draws")
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in each document, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("grade"))
+    return toxicity.grade_severity(docs, toxicity.train(docs.join(labels, "doc_id"))).drop("text")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in each document with their coverage and place."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
