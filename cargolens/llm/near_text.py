@@ -29,7 +29,7 @@ from cargolens.llm.words import NON_SPACE, find_words, mix, shingle_sets, slices
 from cargolens.session import ship_package
 
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 8, 4, 16
-FULL_KEY = 50  # members from which a key is refined by rare shingles
+FULL_KEY = 16  # members from which a key is refined by rare shingles
 
 _RNG = np.random.default_rng(71)
 _XOR = _RNG.integers(0, 2**64, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64)
@@ -118,7 +118,7 @@ def _rare_shingle_keys(sets: DataFrame, percent: int) -> DataFrame:
 
 def _with_hub(members: DataFrame) -> DataFrame:
     """Add the number of members of each key and the one all are compared with; single members go."""
-    hubs = (members.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("hub"))
+    hubs = (members.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("at", F.xxhash64("id"), "id"))["id"].alias("hub"))
             .where("members > 1"))
     return members.join(materialise(hubs, "hubs"), "key")
 

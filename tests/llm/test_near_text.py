@@ -29,7 +29,7 @@ def brute_force(rows, size, percent):
     return {i: (len(sets[i]), top(i), top(i) == i) for i in ids}
 
 
-@pytest.mark.parametrize("full_key", [50, 3])
+@pytest.mark.parametrize("full_key", [16, 3])
 def test_groups_equal_all_pairs(document_table, documents, monkeypatch, full_key):
     monkeypatch.setattr(near_text, "FULL_KEY", full_key)
     found = near_text.near_duplicates(document_table, shingle_words=4)
