@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +13,19 @@ from cargolens.llm.tables import materialise, with_fields
 from cargolens.llm.words import slices
 from cargolens.session import ship_package
 
+COMMON_PIECES = 50_000  # joined inside the tasks: a third of all words may be one piece
 _PIECE = re.compile(r"[^ \t\n\r]+")
 
 
 def _distinct_pieces(texts: DataFrame) -> DataFrame:
     def run(batches):
         for part in slices(batches, "text"):
-            pieces = set()
+            uses = Counter()
             for value in part.column("text"):
-                pieces.update(_PIECE.findall(value.as_py() or ""))
-            yield pa.RecordBatch.from_arrays([pa.array(list(pieces), pa.string())], ["piece"])
+                uses.update(_PIECE.findall(value.as_py() or ""))
+            yield pa.RecordBatch.from_arrays([pa.array(uses, pa.string()), pa.array(uses.values(), pa.int64())], ["piece", "uses"])
 
-    return texts.mapInArrow(run, "piece string").distinct()
+    return texts.mapInArrow(run, "piece string, uses long").groupBy("piece").agg(F.sum("uses").alias("uses"))
 
 
 def _tokens_per_piece(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -39,24 +39,28 @@ def _tokens_per_piece(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
         tokenizer.no_padding()
         for part in slices(batches, "piece", 1 << 18):
             coded = tokenizer.encode_batch_fast(part.column("piece").to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([part.column("piece"), pa.array([len(x) for x in coded], pa.int64())], ["piece", "tokens"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array([len(x) for x in coded], pa.int64())], ["piece", "uses", "tokens"])
 
-    return pieces.mapInArrow(run, "piece string, tokens long")
+    return pieces.mapInArrow(run, "piece string, uses long, tokens long")
 
 
-def _piece_counts(docs: DataFrame) -> DataFrame:
-    """How often each piece occurs in each row; a row without pieces has one null piece."""
-    rest = docs.drop("text")
+def _piece_counts(docs: DataFrame, common: dict[str, int]) -> DataFrame:
+    """The tokens of each row's ``common`` pieces, and how often it has each other piece."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
+        known = shared.value
+        kind = pa.list_(pa.struct([("piece", pa.string()), ("times", pa.int64())]))
         for part in slices(batches, "text"):
-            counts = [Counter(_PIECE.findall(value.as_py() or "")) or {None: 0} for value in part.column("text")]
-            rows = np.repeat(np.arange(len(counts)), [len(c) for c in counts])
-            own = part.drop_columns(["text"]).take(pa.array(rows))
-            more = [pa.array([p for c in counts for p in c], pa.string()), pa.array([n for c in counts for n in c.values()], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*own.columns, *more], [*own.schema.names, "piece", "times"])
+            totals, rest = [], []
+            for value in part.column("text"):
+                counts = Counter(_PIECE.findall(value.as_py() or ""))
+                totals.append(sum(n * known[p] for p, n in counts.items() if p in known))
+                rest.append([{"piece": p, "times": n} for p, n in counts.items() if p not in known])
+            own = part.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(totals, pa.int64()), pa.array(rest, kind)], [*own.schema.names, "common", "rest"])
 
-    return docs.mapInArrow(run, with_fields(rest.schema, "piece string, times long"))
+    return docs.mapInArrow(run, with_fields(docs.drop("text").schema, "common long, rest array<struct<piece: string, times: long>>"))
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -64,7 +68,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", t
 
     ``tokenizer_json`` is the content of a ``tokenizers`` file whose tokens never span white
     space.  Texts are cut there, each distinct piece is tokenised once for the whole table, and
-    its count is joined to the documents' piece frequencies.  Special strings inside a text
+    its count is joined to the documents' piece frequencies: that of the most common pieces from a
+    table of fixed size in each task, that of all others by a shuffle.  Special strings inside a text
     count as the library takes them.  Null and empty texts have no bytes and no tokens.
     """
     ship_package(docs.sparkSession)
@@ -72,6 +77,8 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", t
     sizes = materialise(_tokens_per_piece(pieces, tokenizer_json), "piece-tokens")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"),
                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), F.col(text).alias("text"))
-    return (_piece_counts(rows).join(sizes, "piece", "left").groupBy("row", "id", "n_bytes")
-            .agg(F.coalesce(F.sum(F.col("times") * F.col("tokens")), F.lit(0)).alias("n_tokens"))
-            .select(F.col("id").alias(doc_id), "n_bytes", "n_tokens"))
+    common = {r.piece: r.tokens for r in sizes.orderBy(F.desc("uses"), "piece").limit(COMMON_PIECES).where(F.length("piece") <= 64).collect()}
+    counted = materialise(_piece_counts(rows, common), "piece-counts")
+    rest = (counted.select("row", F.inline("rest")).join(sizes, "piece").groupBy("row")
+            .agg(F.sum(F.col("times") * F.col("tokens")).alias("more")))
+    return counted.join(rest, "row", "left").select(F.col("id").alias(doc_id), "n_bytes", (F.col("common") + F.coalesce("more", F.lit(0))).alias("n_tokens"))

@@ -21,3 +21,12 @@ def test_counts_equal_whole_texts(spark, documents, empty_table):
     expected = [(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False))) for i, t in rows]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     assert count_tokens(empty_table, vocabulary).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
+def test_uncommon_pieces_are_joined(spark, documents, document_table, monkeypatch):
+    monkeypatch.setattr("cargolens.llm.tokens.COMMON_PIECES", 5)
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        got = {r.doc_id: r.n_tokens for r in count_tokens(document_table, file.read()).collect()}
+    assert got == {i: len(tokenizer.encode(t or "", add_special_tokens=False)) for i, t, _ in documents}
