@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,16 +14,33 @@ from cargolens.llm.tables import materialise, with_fields
 from cargolens.llm.words import slices
 from cargolens.session import ship_package
 
-COMMON_PIECES = 50_000  # joined inside the tasks: a third of all words may be one piece
-_PIECE = re.compile(r"[^ \t\n\r]+")
+COMMON_PIECES = 200_000  # joined inside the tasks: a third of all words may be one piece
+_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
+_EXACT = re.compile(r"[\x1c-\x1f\u03a3]|<\|")  # no white space, letters whose lower case depends on their place, special strings
+_CHUNK = re.compile(r"[^ \t\n\r]+")
+
+
+def count_pieces(texts: Iterable[str | None]) -> Counter:
+    """Pre-tokens of the texts and their numbers: between white space, lower case, marks behind a word apart."""
+    chunks = Counter()
+    for text in texts:
+        if text:
+            chunks.update(_CHUNK.findall(text) if _EXACT.search(text) else text.lower().split())
+    pieces = Counter()
+    for chunk, n in chunks.items():
+        word = chunk.rstrip(_MARKS)
+        if len(word) < len(chunk) and word.isalpha():
+            pieces[word] += n
+            pieces[chunk[len(word):]] += n
+        else:
+            pieces[chunk] += n
+    return pieces
 
 
 def _distinct_pieces(texts: DataFrame) -> DataFrame:
     def run(batches):
         for part in slices(batches, "text"):
-            uses = Counter()
-            for value in part.column("text"):
-                uses.update(_PIECE.findall(value.as_py() or ""))
+            uses = count_pieces(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(uses, pa.string()), pa.array(uses.values(), pa.int64())], ["piece", "uses"])
 
     return texts.mapInArrow(run, "piece string, uses long").groupBy("piece").agg(F.sum("uses").alias("uses"))
@@ -53,8 +71,8 @@ def _piece_counts(docs: DataFrame, common: dict[str, int]) -> DataFrame:
         kind = pa.list_(pa.struct([("piece", pa.string()), ("times", pa.int64())]))
         for part in slices(batches, "text"):
             totals, rest = [], []
-            for value in part.column("text"):
-                counts = Counter(_PIECE.findall(value.as_py() or ""))
+            for text in part.column("text").to_pylist():
+                counts = count_pieces([text])
                 totals.append(sum(n * known[p] for p, n in counts.items() if p in known))
                 rest.append([{"piece": p, "times": n} for p, n in counts.items() if p not in known])
             own = part.drop_columns(["text"])
@@ -66,8 +84,8 @@ def _piece_counts(docs: DataFrame, common: dict[str, int]) -> DataFrame:
 def count_tokens(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
-    ``tokenizer_json`` is the content of a ``tokenizers`` file whose tokens never span white
-    space.  Texts are cut there, each distinct piece is tokenised once for the whole table, and
+    ``tokenizer_json`` is the content of a ``tokenizers`` file that ignores case and splits at
+    white space and between letters and marks.  Texts are cut there, each distinct piece is tokenised once for the whole table, and
     its count is joined to the documents' piece frequencies: that of the most common pieces from a
     table of fixed size in each task, that of all others by a shuffle.  Special strings inside a text
     count as the library takes them.  Null and empty texts have no bytes and no tokens.

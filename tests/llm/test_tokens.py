@@ -13,7 +13,7 @@ VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.jso
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary file")
 def test_counts_equal_whole_texts(spark, documents, empty_table):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    odd = ["<|endoftext|> a<|startoftext|>b", "it's we're 'S x y z", "é ́ a\x1cb\x85c", "12 345", "ΣΑΣ İ ǅ", "日本語 テスト　漢字", "😀👍🏽"]
+    odd = ["<|endoftext|> a<|startoftext|>b", "it's we're 'S x y z", "é ́ a\x1cb\x85c", "12 345", "ΣΑΣ İ ǅ", "日本語 テスト　漢字", "Don.'t rock'n.'s ÉTÉ!! été?! ²x. x². ", "<|ENDOFTEXT|> Ab", "K Å Ω. e\u0301. E\u0301! a\xa0b", "😀👍🏽"]
     rows = [r[:2] for r in documents] + [(1000 + i, t) for i, t in enumerate(odd)] + [(7, "again"), (None, "again")]
     with open(VOCABULARY, encoding="utf-8") as file:
         vocabulary = file.read()
