@@ -9,6 +9,8 @@ from cargolens.schema import HOLIDAY_MONTH_DAYS, SEASON_BY_MONTHS
 
 # Accepted date spellings, tried in this order; anything else parses to null.
 DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy"]
+# Uploaded files also spell the month, as in 23-Aug-2022.
+UPLOAD_DATE_FORMAT, UPLOAD_DATE_SHAPE = "d-MMM-yyyy", r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -32,6 +34,12 @@ def parse_date(col: Column | str) -> Column:
     return expr
 
 
+def parse_upload_date(col: Column | str) -> Column:
+    """:func:`parse_date`, and ``D-Mon-YYYY``."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(parse_date(c), F.when(c.rlike(UPLOAD_DATE_SHAPE), F.try_to_timestamp(F.initcap(c), F.lit(UPLOAD_DATE_FORMAT))))
+
+
 def days_between_floor(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour days from start to end, rounded down (so -0.5 days is -1)."""
     s = F.col(start) if isinstance(start, str) else start

@@ -252,7 +252,6 @@ def score_rows(bundle: ModelBundle, rows: DataFrame) -> DataFrame:
     """
     x = model_matrix(bundle, rows)
     scored = bundle.classifier.transform(bundle.regressor.transform(x).drop("features"))
-    scored = scored.withColumn("_clf_prob", vector_to_array("probability")[1])
     mode_res = bundle.residuals.where(F.col("ship_mode").isNotNull()).select(
         F.col("ship_mode").alias("_rm"), F.col("q10").alias("_m10"), F.col("q90").alias("_m90"))
     glob_res = bundle.residuals.where(F.col("ship_mode").isNull()).select(
@@ -262,25 +261,18 @@ def score_rows(bundle: ModelBundle, rows: DataFrame) -> DataFrame:
     pred = F.greatest(F.col("pred_lead"), F.lit(0.0))
     lo = F.greatest(pred + F.coalesce("_m10", "_g10"), F.lit(0.0))
     hi = F.greatest(pred + F.coalesce("_m90", "_g90"), F.lit(0.0))
-    scored = scored.withColumns({"predicted_lead_days": pred, "lower_days": F.least(lo, hi),
-                                 "upper_days": F.greatest(lo, hi)})
-    # probability for a threshold other than the trained one: share of the residual grid
-    # (per mode, global fallback) that puts the lead time at or above that threshold
-    other = F.col("_threshold").isNotNull() & (F.col("_threshold") != F.lit(bundle.threshold))
-    need = scored.where(other).select("_row_key", "ship_mode", "pred_lead", "_threshold")
-    grid_m = bundle.residual_grid.where(F.col("ship_mode").isNotNull())
-    grid_g = bundle.residual_grid.where(F.col("ship_mode").isNull()).select("p", F.col("q").alias("_qg"))
-    modes_known = grid_m.select(F.col("ship_mode").alias("_km")).distinct()
-    need = need.join(F.broadcast(modes_known), need["ship_mode"] == F.col("_km"), "left")
-    need = need.withColumn("_grid_mode", F.when(F.col("_km").isNotNull(), F.col("ship_mode")))
-    g = grid_m.select(F.col("ship_mode").alias("_gm"), "p", "q").unionByName(
-        grid_g.select(F.lit(None).cast("string").alias("_gm"), "p", F.col("_qg").alias("q")))
-    exp = need.join(F.broadcast(g), need["_grid_mode"].eqNullSafe(F.col("_gm")), "inner")
-    alt = exp.groupBy("_row_key").agg(
-        F.avg(((F.col("pred_lead") + F.col("q")) >= F.col("_threshold")).cast("double")).alias("_alt_prob"))
-    scored = scored.join(alt, "_row_key", "left")
-    prob = F.when(other, F.col("_alt_prob")).otherwise(F.col("_clf_prob"))
-    return scored.withColumn("delay_probability", F.least(F.lit(1.0), F.greatest(F.lit(0.0), prob)))
+    scored = scored.withColumns({"predicted_lead_days": pred, "lower_days": F.least(lo, hi, pred),
+                                 "upper_days": F.greatest(lo, hi, pred)})
+    # One source for every threshold, so that a higher one never raises the probability: the share
+    # of the residual quantiles (per mode, global fallback) that put the lead time at or above it.
+    spread = bundle.residual_grid.groupBy("ship_mode").agg(F.collect_list("q").alias("_q"))
+    scored = scored.join(F.broadcast(spread.where("ship_mode is not null").select(F.col("ship_mode").alias("_gm"), F.col("_q").alias("_mq"))),
+                         F.col("ship_mode") == F.col("_gm"), "left")
+    scored = attach_scalars(scored, F.broadcast(spread.where("ship_mode is null").select(F.col("_q").alias("_gq"))))
+    quantiles = F.coalesce("_mq", "_gq")
+    threshold = F.coalesce(F.col("_threshold"), F.lit(bundle.threshold))
+    reached = F.filter(quantiles, lambda q: F.col("pred_lead") + q >= threshold)
+    return scored.withColumn("delay_probability", F.size(reached) / F.size(quantiles))
 
 
 def risk_band(prob) -> "F.Column":

@@ -8,7 +8,6 @@ them from there, so a batch of scoring jobs trains at most once.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +20,7 @@ from cargolens.operators import features as FE
 from cargolens.operators import models as M
 from cargolens.operators import requests as RQ
 from cargolens.operators.rankings import safer_states as _safer_states
-from cargolens.plans.common import load_shipments
+from cargolens.plans.common import landed_path, load_shipments
 from cargolens.session import work_dir
 from cargolens.sources.tables import read_table
 
@@ -115,7 +114,7 @@ def cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str, params: M.ModelParams | None = None) -> str:
     p = params or M.ModelParams()
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{asdict(p)}|{MODEL_VERSION}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{landed_path(spark, data_dir)}|{asdict(p)}|{MODEL_VERSION}".encode()).hexdigest()[:16]
     return work_dir(spark, "models", key)
 
 

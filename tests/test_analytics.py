@@ -1,4 +1,4 @@
-"""Summary behaviour on tiny hand-built shipments (mirrors the original unit checks)."""
+"""Summary behaviour on tiny made-up shipments with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -15,10 +15,11 @@ from cargolens.operators import summaries as S
 
 @pytest.fixture()
 def sample(spark):
-    rows = [("1", "A -> X", "A", "X", "North", 4, 100.0, 40.0, 60.0, 2),
-            ("2", "A -> X", "A", "X", "North", 6, 150.0, 55.0, 95.0, 3),
-            ("3", "B -> Y", "B", "Y", "South", 12, 220.0, 90.0, 130.0, 4),
-            ("4", "C -> Z", "C", "Z", "West", 8, 180.0, 70.0, 110.0, 2)]
+    rows = [("k1", "Mill -> Oster", "Mill", "Oster", "East", 3, 80.0, 30.0, 50.0, 1),
+            ("k2", "Mill -> Oster", "Mill", "Oster", "East", 5, 120.0, 60.0, 60.0, 2),
+            ("k3", "Mill -> Oster", "Mill", "Oster", "East", 10, 90.0, 45.0, 45.0, 1),
+            ("k4", "Dock -> Varn", "Dock", "Varn", "North", 2, 300.0, 100.0, 200.0, 6),
+            ("k5", "Pier -> Lund", "Pier", "Lund", "West", 15, 50.0, 20.0, 30.0, 1)]
     df = spark.createDataFrame(rows, "order_id string, route_label string, factory string, state string, "
                                      "region string, lead_time_days bigint, sales double, cost double, "
                                      "gross_profit double, units bigint")
@@ -29,21 +30,20 @@ def sample(spark):
 
 def test_route_summary_counts_and_scores(sample):
     out = {r["route_label"]: r for r in S.route_summary(sample).collect()}
-    assert out["A -> X"]["shipments"] == 2
-    assert out["A -> X"]["median_lead_time"] == 5.0
-    assert out["A -> X"]["route_rank"] == 1 and out["B -> Y"]["route_rank"] == 3
-    assert out["A -> X"]["efficiency_score"] == 100.0 and out["B -> Y"]["efficiency_score"] == 0.0
-    assert out["C -> Z"]["lead_time_std"] == 0.0  # one row: sample deviation filled with 0
-    assert out["A -> X"]["avg_distance_km"] == 0.0
+    mill, dock, pier = out["Mill -> Oster"], out["Dock -> Varn"], out["Pier -> Lund"]
+    assert (mill["shipments"], mill["median_lead_time"], mill["route_rank"]) == (3, 5.0, 2)
+    assert (dock["route_rank"], dock["efficiency_score"]) == (1, 100.0)
+    assert (pier["route_rank"], pier["efficiency_score"]) == (3, 0.0)
+    assert pier["lead_time_std"] == 0.0 and pier["avg_distance_km"] == 0.0  # one row, no distance
 
 
-def test_bottleneck_score_grows_with_load(spark):
-    df = spark.createDataFrame([("r1", 2.0, 10, 0.1), ("r2", 10.0, 100, 0.9)],
-                               "region string, avg_lead_time double, shipments bigint, delay_rate double")
+def test_bottleneck_score_of_three_regions(spark):
     from cargolens.functions.numeric import minmax_scaled
+    df = spark.createDataFrame([("Hill", 4.0, 30, 0.5), ("Vale", 1.0, 5, 0.2), ("Moor", 7.0, 80, 0.8)],
+                               "region string, avg_lead_time double, shipments bigint, delay_rate double")
     scored = {r["region"]: 100 * (0.5 * r["mm_avg_lead_time"] + 0.3 * r["mm_shipments"] + 0.2 * r["mm_delay_rate"])
               for r in minmax_scaled(df, ["avg_lead_time", "shipments", "delay_rate"]).collect()}
-    assert scored["r2"] > scored["r1"]
+    assert scored == pytest.approx({"Vale": 0.0, "Hill": 45.0, "Moor": 100.0})
 
 
 def test_four_recommended_actions(sample):
@@ -52,12 +52,12 @@ def test_four_recommended_actions(sample):
                                  S.ship_mode_summary(sample)).collect()
     assert [a["position"] for a in acts] == [1, 2, 3, 4]
     assert all(a["action"] for a in acts)
-    assert "B -> Y" in acts[0]["action"]
+    assert "Pier -> Lund" in acts[0]["action"]
 
 
 def test_state_summary_drops_null_codes(sample):
-    df = sample.withColumn("state_code", F.when(F.col("state") == "Z", None).otherwise(F.col("state")))
-    assert {r["state"] for r in S.state_summary(df).collect()} == {"X", "Y"}
+    df = sample.withColumn("state_code", F.when(F.col("state") == "Lund", None).otherwise(F.col("state")))
+    assert {r["state"] for r in S.state_summary(df).collect()} == {"Oster", "Varn"}
 
 
 def test_stratified_folds_are_balanced(spark):

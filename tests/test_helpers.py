@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from cargolens.functions.dates import days_between_floor, parse_date
+from cargolens.functions.dates import parse_upload_date, days_between_floor, parse_date
 from cargolens.functions.numeric import minmax_scaled, round_half_even
 from cargolens.functions.ordered import dense_rank_by, exact_quantiles, global_row_number, keyed_prefix
 from cargolens.functions.text import clean_title, squish
+from cargolens.operators.timeseries import forecast_linear, forecast_seasonal
 from cargolens.operators.uploads import map_header, split_csv_line
 
 
@@ -99,14 +100,9 @@ def test_global_ranks(spark):
 
 
 def test_alias_mapping_of_generic_headers():
-    names = ["transit_days", "service_level", "origin", "delivery_zone", "destination_state", "quantity_shipped",
-             "order_value", "freight_cost"]
-    got = dict(zip(names, map_header(names)))
-    assert got["transit_days"] == "lead_time_days"
-    assert got["service_level"] == "ship_mode"
-    assert got["origin"] == "factory"
-    assert got["delivery_zone"] == "region"
-    assert got["destination_state"] == "state"
+    expected = {"Shipment ID": "order_id", "carrier_service": "ship_mode", "WAREHOUSE": "factory", "territory": "region",
+                "province": "state", "piece count": "units", "billed_amount": "sales", "comment": None}
+    assert map_header(list(expected)) == list(expected.values())
 
 
 def test_alias_mapping_repeated_name_and_no_match():
@@ -114,7 +110,18 @@ def test_alias_mapping_repeated_name_and_no_match():
 
 
 def test_csv_split_quotes_and_empty_fields(spark):
-    lines = ['a,"b,c",,"say ""hi"""', "", "x,", '"$1,200.00",TX']
+    lines = ['a,"b,c",,"say ""hi"""', "", "x,", '"$1,200.00",TX', ",a,b", ",,"]
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r[0] for r in df.select(split_csv_line(F.col("line"))).collect()]
-    assert got == [["a", "b,c", "", 'say "hi"'], [""], ["x", ""], ["$1,200.00", "TX"]]
+    assert got == [["a", "b,c", "", 'say "hi"'], [""], ["x", ""], ["$1,200.00", "TX"], ["", "a", "b"], ["", "", ""]]
+
+
+def test_upload_dates_may_spell_the_month(spark):
+    rows = spark.createDataFrame([("23-Aug-2022",), ("5-JAN-2021",), ("2022-08-23",), ("31-Feb-2022",), ("soon",)], "d string")
+    got = [r[0] and str(r[0])[:10] for r in rows.select(parse_upload_date("d")).collect()]
+    assert got == ["2022-08-23", "2021-01-05", "2022-08-23", None, None]
+
+
+def test_no_forecast_without_months(spark):
+    none = spark.createDataFrame([], "order_month date, avg_lead_time double, delay_rate double")
+    assert forecast_linear(none).count() == 0 and forecast_seasonal(none).count() == 0
