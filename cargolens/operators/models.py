@@ -66,12 +66,12 @@ def stratified_folds(train: DataFrame, seed: int = 42, k: int = 5) -> DataFrame:
                          (((F.col("_r") - 1) % k) == 0).alias("holdout"))
 
 
-def add_group_means(rows: DataFrame) -> DataFrame:
-    """Mean lead time of the row's state, region, ship mode and factory (training side)."""
+def add_group_means(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Mean lead time among ``train`` of the row's state, region, ship mode and factory."""
     out = rows
     for key, name in [("state", "avg_lead_time_state"), ("region", "avg_lead_time_region"),
                       ("ship_mode", "avg_lead_time_ship_mode"), ("factory", "avg_lead_time_factory")]:
-        means = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg("lead_time_days").alias(name))
+        means = train.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg("lead_time_days").alias(name))
         out = out.join(means, key, "left")
     return out
 
@@ -121,8 +121,8 @@ class ModelBundle:
     regressor: PipelineModel
     classifier: PipelineModel
     encoders: DataFrame
-    residuals: DataFrame        # (ship_mode | null, q10, q90)
-    residual_grid: DataFrame    # (ship_mode | null, p, q)
+    residuals: DataFrame | None        # (ship_mode | null, q10, q90)
+    residual_grid: DataFrame | None    # (ship_mode | null, p, q)
     context: DataFrame
     metrics: dict
     importance: DataFrame       # (feature, importance_pct)
@@ -139,13 +139,12 @@ def fit_models(spark: SparkSession, feats: DataFrame, context: DataFrame, params
     residual tables (used for cross-validation, where only metrics matter).
     """
     p = params or ModelParams()
-    rows = _cast_numeric(add_group_means(feats))
     if fold_col:
-        rows = rows.withColumn("fold", F.col(fold_col))
+        rows = feats.withColumn("fold", F.col(fold_col))
     else:
-        folds = stratified_folds(rows, p.seed).select("order_id", "fold")
-        rows = rows.join(folds, "order_id", "inner")
-    rows = rows.checkpoint()
+        folds = stratified_folds(feats, p.seed).select("order_id", "fold")
+        rows = feats.join(folds, "order_id", "inner").checkpoint()
+    rows = _cast_numeric(add_group_means(rows, rows.where(F.col("fold") != 0))).checkpoint()
     train = rows.where(F.col("fold") != 0)
     hold = rows.where(F.col("fold") == 0)
     encoders = fit_target_encoders(train).checkpoint()
@@ -174,21 +173,7 @@ def fit_models(spark: SparkSession, feats: DataFrame, context: DataFrame, params
     scored = scored.select("order_id", "ship_mode", F.col("lead_time_days").cast("double").alias("y"),
                            F.col("pred_lead").alias("p"), F.col("delay_label").alias("label"),
                            F.col("pred_class").cast("int").alias("pred_class"), "delay_probability").checkpoint()
-    resid = scored.withColumn("r", F.col("y") - F.col("p"))
-    if not with_intervals:
-        resid = resid.limit(0)
-    by_mode = exact_quantiles(resid, ["ship_mode"], "r", {"q10": 0.10, "q90": 0.90}, many_distinct=True)
-    overall = exact_quantiles(resid, [], "r", {"q10": 0.10, "q90": 0.90}, many_distinct=True) \
-        .withColumn("ship_mode", F.lit(None).cast("string"))
-    residuals = by_mode.unionByName(overall).checkpoint()
-    grid_probs = {f"g{int(q * 100):02d}": q for q in RESIDUAL_GRID}
-    gm = exact_quantiles(resid, ["ship_mode"], "r", grid_probs, many_distinct=True)
-    go = exact_quantiles(resid, [], "r", grid_probs, many_distinct=True).withColumn(
-        "ship_mode", F.lit(None).cast("string"))
-    grid_wide = gm.unionByName(go)
-    residual_grid = grid_wide.select("ship_mode", F.explode(F.array(*[
-        F.struct(F.lit(q).alias("p"), F.col(name).alias("q")) for name, q in grid_probs.items()])).alias("_g")) \
-        .select("ship_mode", "_g.p", "_g.q").checkpoint()
+    residuals, residual_grid = residual_tables(scored) if with_intervals else (None, None)
     reg_m = regression_metrics(scored.select("y", "p")).collect()[0].asDict()
     clf_m = classification_metrics(scored.select(F.col("label").alias("y"), F.col("pred_class").alias("c"),
                                                  F.col("delay_probability").alias("s"))).collect()[0].asDict()
@@ -206,6 +191,24 @@ def fit_models(spark: SparkSession, feats: DataFrame, context: DataFrame, params
                        threshold)
 
 
+def residual_tables(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Quantiles of the hold-out errors per ship mode and overall: the 10 % / 90 % bounds, and the whole grid."""
+    resid = scored.withColumn("r", F.col("y") - F.col("p"))
+    by_mode = exact_quantiles(resid, ["ship_mode"], "r", {"q10": 0.10, "q90": 0.90}, many_distinct=True)
+    overall = exact_quantiles(resid, [], "r", {"q10": 0.10, "q90": 0.90}, many_distinct=True) \
+        .withColumn("ship_mode", F.lit(None).cast("string"))
+    residuals = by_mode.unionByName(overall).checkpoint()
+    grid_probs = {f"g{int(q * 100):02d}": q for q in RESIDUAL_GRID}
+    gm = exact_quantiles(resid, ["ship_mode"], "r", grid_probs, many_distinct=True)
+    go = exact_quantiles(resid, [], "r", grid_probs, many_distinct=True).withColumn(
+        "ship_mode", F.lit(None).cast("string"))
+    grid_wide = gm.unionByName(go)
+    residual_grid = grid_wide.select("ship_mode", F.explode(F.array(*[
+        F.struct(F.lit(q).alias("p"), F.col(name).alias("q")) for name, q in grid_probs.items()])).alias("_g")) \
+        .select("ship_mode", "_g.p", "_g.q").checkpoint()
+    return residuals, residual_grid
+
+
 def regression_metrics(pairs: DataFrame) -> DataFrame:
     """rows, mean absolute error and R squared of (y, p) pairs; r2 null when y is constant."""
     stats = pairs.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(F.col("y") - F.col("p"))).alias("mae"),

@@ -98,6 +98,12 @@ def evidence_counts(req: DataFrame, ships: DataFrame) -> DataFrame:
                       .cast("bigint").alias("evidence"))
 
 
+def confidence(evidence: Column, accuracy: Column, auc: Column, recall: Column) -> Column:
+    """Trust in a prediction in percent, from hold-out figures and the number of similar shipments; at most 97."""
+    quality = 14 * accuracy + 12 * F.coalesce(auc, F.lit(0.0)) + 10 * recall
+    return F.least(F.lit(97.0), 52 + quality + 3.5 * F.log1p(evidence))
+
+
 def priority_factor(priority: Column) -> Column:
     expr = None
     for name, factor in PRIORITY_COST_FACTOR.items():

@@ -38,6 +38,8 @@ def land_shipments(spark: SparkSession, data_dir: str, target: str | None = None
                    partition_by_month: bool = False) -> str:
     """Write the cleaned shipments, the quality report and validation messages; return the path.
 
+    If the workbook lacks a required column, only the messages are written, and a ``ValueError`` names them.
+
     Rows are sorted by order date within each file so Parquet row-group statistics let
     date filters skip data; ``partition_by_month`` additionally lays the table out in
     ``order_month=`` folders for partition pruning on very large tables.
@@ -45,6 +47,10 @@ def land_shipments(spark: SparkSession, data_dir: str, target: str | None = None
     # an explicit target must be new; the default path under the shared folder is ours
     mode = "errorifexists" if target else "overwrite"
     target = target or landed_path(spark, data_dir)
+    messages = validation_messages(read_table(spark, data_dir, "shipment_orders").columns)
+    spark.createDataFrame([(m,) for m in messages], "message string").write.mode(mode).parquet(f"{target}/validation_messages")
+    if messages:
+        raise ValueError("; ".join(messages))
     cleaned = clean_shipments(spark, data_dir)
     writer = cleaned.sortWithinPartitions("order_month", "order_date").write.mode(mode)
     if partition_by_month:
@@ -53,9 +59,6 @@ def land_shipments(spark: SparkSession, data_dir: str, target: str | None = None
     written = spark.read.parquet(f"{target}/shipments")
     quality_report(read_table(spark, data_dir, "shipment_orders"), written) \
         .write.mode("overwrite").parquet(f"{target}/quality_report")
-    msgs = validation_messages(read_table(spark, data_dir, "shipment_orders").columns)
-    spark.createDataFrame([(m,) for m in msgs], "message string").write.mode("overwrite") \
-        .parquet(f"{target}/validation_messages")
     spark.createDataFrame([("ok",)], "status string").write.mode("overwrite").json(f"{target}/_complete")
     return target
 

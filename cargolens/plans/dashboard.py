@@ -16,7 +16,7 @@ from cargolens.operators import filters as FL
 from cargolens.operators import rankings as R
 from cargolens.operators import summaries as S
 from cargolens.operators import timeseries as T
-from cargolens.plans.common import landed_quality_report, load_shipments
+from cargolens.plans.common import landed_path, landed_quality_report, load_shipments
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +134,17 @@ def volume_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.volume_bands(S.destination_map(load_shipments(spark, data_dir)))
 
 
-def sla_breaches(spark: SparkSession, data_dir: str, threshold: float = 0.35) -> DataFrame:
-    return R.sla_breaches(S.route_summary(load_shipments(spark, data_dir)), threshold)
+def lead_time_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.lead_time_change_drivers(load_shipments(spark, data_dir))
+
+
+def sla_breaches(spark: SparkSession, data_dir: str, threshold: float = 0.35, output_dir: str | None = None) -> DataFrame:
+    """Routes whose delay rate reaches ``threshold``, written to an alerts table for whoever notifies."""
+    found = R.sla_breaches(S.route_summary(load_shipments(spark, data_dir)), threshold)
+    # a caller's folder is never replaced; the default one under the shared folder is ours
+    target = output_dir or f"{landed_path(spark, data_dir)}/sla_alerts/threshold={threshold}"
+    found.write.mode("errorifexists" if output_dir else "overwrite").parquet(target)
+    return spark.read.schema(found.schema).parquet(target)
 
 
 def fastest_slowest_routes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

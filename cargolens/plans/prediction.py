@@ -18,13 +18,14 @@ from cargolens.functions.numeric import attach_scalars
 from cargolens.functions.ordered import exact_quantiles
 from cargolens.operators import features as FE
 from cargolens.operators import models as M
+from cargolens.operators import notes as NO
 from cargolens.operators import requests as RQ
 from cargolens.operators.rankings import safer_states as _safer_states
 from cargolens.plans.common import landed_path, load_shipments
 from cargolens.session import work_dir
 from cargolens.sources.tables import read_table
 
-MODEL_VERSION = "4"
+MODEL_VERSION = "5"
 
 
 def _ships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,11 @@ def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def context_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.context_tables(FE.training_frame(_ships(spark, data_dir)))
+    """Lookup statistics for scoring, saved next to the models."""
+    found = FE.context_tables(FE.training_frame(_ships(spark, data_dir)))
+    target = f"{model_path(spark, data_dir)}/context_tables"
+    found.write.mode("overwrite").parquet(target)
+    return spark.read.schema(found.schema).parquet(target)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +110,17 @@ def evidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RQ.evidence_counts(_request_features(spark, data_dir), _ships(spark, data_dir))
 
 
+def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each request's prediction can be trusted: hold-out quality plus similar past shipments."""
+    found = ensure_models(spark, data_dir).metrics
+    accuracy, auc, recall = (F.lit(found.get(m)).cast("double") for m in ["accuracy", "auc", "recall"])
+    reqs = _request_features(spark, data_dir)
+    known = reqs.groupBy("request_id").agg(F.max(RQ.priority_factor(F.col("priority")).isNotNull()).alias("_known"))
+    return RQ.evidence_counts(reqs, _ships(spark, data_dir)).join(known, "request_id").select(
+        "request_id", "evidence", accuracy.alias("accuracy"), auc.alias("auc"), recall.alias("recall"),
+        F.when(F.col("_known"), RQ.confidence(F.col("evidence"), accuracy, auc, recall)).alias("confidence"))
+
+
 def cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return RQ.cost_estimate(_request_features(spark, data_dir), _ships(spark, data_dir)).select(
         "request_id", "estimated_cost", "error")
@@ -184,6 +200,27 @@ def batch_score_requests(spark: SparkSession, data_dir: str, output_dir: str | N
         "delay_probability double, risk_band string, error string").csv(target)
 
 
+def score_booking_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead time and delay risk of the shipment that each booking note asks for.
+
+    Fields that the text doesn't name take a default; ``defaulted`` lists them.
+    """
+    ships = _ships(spark, data_dir)
+    notes = read_table(spark, data_dir, "shipment_notes")
+    fields = ["distance", "factory", "priority", "region", "ship_mode", "state", "units"]
+    written = F.to_date(F.to_utc_timestamp("created_at", F.current_timezone())).cast("string")
+    asked = NO.extract_shipments(notes.withColumn("order_date", written), ships, keep=["order_date"])
+    asked = asked.withColumn("defaulted", F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in fields])))
+    median = exact_quantiles(ships, [], "units", {"_median": 0.5}, many_distinct=True)
+    reqs = attach_scalars(asked, median).withColumns({
+        "request_id": F.col("note_id"), "units": F.coalesce("units", F.greatest(F.lit(1), F.col("_median").cast("bigint"))),
+        "delay_threshold": F.lit(None).cast("int")})
+    feats = _request_features(spark, data_dir, reqs, with_geo_modes=True).withColumn("_row_key", F.col("note_id").cast("string"))
+    return _score(spark, data_dir, ensure_models(spark, data_dir), feats).select(
+        "note_id", "order_date", "ship_mode", "region", "state", "factory", "units", "distance", "priority", "defaulted",
+        "predicted_lead_days", "delay_probability", "risk_band")
+
+
 def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_requests(spark, data_dir).select("request_id", "lower_days", "upper_days")
 
@@ -233,7 +270,8 @@ def cross_validated_metrics(spark: SparkSession, data_dir: str, folds: int = 5,
         bundle = M.fit_models(spark, rotated, ctx, p, fold_col="_rot", with_intervals=False)
         m = bundle.metrics
         rows.append((str(f), m.get("recall"), m.get("f1"), m.get("auc"), m.get("mae")))
-    means = [sum(r[i] for r in rows if r[i] is not None) / len(rows) for i in range(1, 5)]
+    known = [[r[i] for r in rows if r[i] is not None] for i in range(1, 5)]
+    means = [sum(v) / len(v) if v else None for v in known]
     rows.append(("mean", *means))
     return spark.createDataFrame(rows, "fold string, recall double, f1 double, auc double, mae double")
 
@@ -296,7 +334,7 @@ def request_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     fastest = decisions.groupBy("request_id").agg(
         F.min_by("ship_mode", F.struct("expected_lead_time", "ship_mode")).alias("_fast"),
         F.min_by("ship_mode", F.struct("estimated_cost", "ship_mode")).alias("_cheap"))
-    med = exact_quantiles(ships, [], "units", {"_med_units": 0.5})
+    med = exact_quantiles(ships, [], "units", {"_med_units": 0.5}, many_distinct=True)
     safer = _safer_states(ships).agg(F.concat_ws(", ", F.array_sort(F.collect_list(
         F.struct("position", "state"))).getField("state")).alias("_safer"))
     scored = _scored_requests(spark, data_dir).select("request_id", "risk_band", "error")
