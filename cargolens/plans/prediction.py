@@ -217,7 +217,7 @@ def score_booking_notes(spark: SparkSession, data_dir: str) -> DataFrame:
         "delay_threshold": F.lit(None).cast("int")})
     feats = _request_features(spark, data_dir, reqs, with_geo_modes=True).withColumn("_row_key", F.col("note_id").cast("string"))
     return _score(spark, data_dir, ensure_models(spark, data_dir), feats).select(
-        "note_id", "order_date", "ship_mode", "region", "state", "factory", "units", "distance", "priority", "defaulted",
+        "note_id", "order_date", "ship_mode", "region", "state", "factory", F.col("units").cast("bigint"), "distance", "priority", "defaulted",
         "predicted_lead_days", "delay_probability", "risk_band")
 
 
