@@ -1,7 +1,7 @@
 """Dashboard jobs: each reads a data folder, cleans the workbook and returns one table.
 
 Every job has the signature ``job(spark, data_dir, **params) -> DataFrame``; nothing is
-collected.  :func:`dashboard_overview` builds all summaries from one filtered, cached
+collected.  :func:`dashboard_overview` builds all summaries from one filtered
 shipments table, the way the dashboard consumes them together.
 """
 
@@ -17,6 +17,7 @@ from cargolens.operators import rankings as R
 from cargolens.operators import summaries as S
 from cargolens.operators import timeseries as T
 from cargolens.plans.common import landed_path, landed_quality_report, load_shipments
+from cargolens.session import fresh_work_dir
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +242,10 @@ def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.route_clusters(S.route_summary(load_shipments(spark, data_dir)))
 
 
+def route_clusters_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.route_clusters_by_region(S.route_summary(load_shipments(spark, data_dir)))
+
+
 def route_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.route_risk_bands(S.route_summary(load_shipments(spark, data_dir)))
 
@@ -249,28 +254,36 @@ def route_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.route_concentration(S.route_summary(load_shipments(spark, data_dir)))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder, for results that read it many times."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dashboard_overview(spark: SparkSession, data_dir: str,
                        filters: FL.DashboardFilters | None = None) -> DataFrame:
     """Every dashboard table for one filter selection, as (table, record JSON) rows.
 
-    The filtered shipments are cached once and every summary reads the cache; the route
-    summary, used by six tables, is cached too.  The result lists each table's rows as
-    JSON records so one DataFrame carries the whole overview.
+    The filtered shipments and the summaries that several tables build on are written once
+    and read by all of them.  The result lists each table's rows as JSON records so one
+    DataFrame carries the whole overview.
     """
     f = filters or FL.DashboardFilters()
-    ships = FL.apply_filters(load_shipments(spark, data_dir), f).cache()
+    ships = _written(FL.apply_filters(load_shipments(spark, data_dir), f), "overview-shipments")
     t = f.delay_threshold
-    routes = S.route_summary(ships, t).cache()
-    trend = T.monthly_trend(ships, t)
+    routes = _written(S.route_summary(ships, t), "overview-routes")
+    trend = _written(T.monthly_trend(ships, t), "overview-trend")
+    states, modes, factories = S.state_bottlenecks(ships, t), S.ship_mode_summary(ships, t), S.factory_summary(ships, t)
     tables = {
         "route_summary": routes,
         "state_summary": S.state_summary(ships, t),
-        "ship_mode_summary": S.ship_mode_summary(ships, t),
+        "ship_mode_summary": modes,
         "shipping_category_summary": S.shipping_category_summary(ships, t),
         "region_bottlenecks": S.region_bottlenecks(ships, t),
-        "state_bottlenecks": S.state_bottlenecks(ships, t),
+        "state_bottlenecks": states,
         "country_bottlenecks": S.country_bottlenecks(ships, threshold=t),
-        "factory_summary": S.factory_summary(ships, t),
+        "factory_summary": factories,
         "sla_route": S.sla_route(ships),
         "sla_factory": S.sla_factory(ships),
         "cost_saving": S.cost_saving(routes),
@@ -285,6 +298,10 @@ def dashboard_overview(spark: SparkSession, data_dir: str,
         "portfolio_kpis": S.portfolio_kpis(ships, routes, t),
         "lead_time_spike": T.lead_time_spike(trend),
         "delay_timeline": FL.delay_timeline(ships, t or 7),
+        "compare_dims": S.compare_dims(ships, t),
+        "recommended_actions": R.recommended_actions(routes, states, factories, modes),
+        "alert_lists": R.alert_lists(routes, factories),
+        "filtered_shipments": FL.filtered_shipments(ships, f),
     }
     parts = []
     for name, df in tables.items():
