@@ -91,7 +91,7 @@ def fit_numpy(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1
     for step in range(1, steps + 1):
         gaps = np.exp(p[width + 1:])
         cuts = np.concatenate([p[width:width + 1], p[width] + np.cumsum(gaps)])
-        above = np.concatenate([np.ones((len(x), 1)), _sigmoid((x @ p[:width])[:, None] - cuts), np.zeros((len(x), 1))], 1)
+        above = np.concatenate([np.ones((len(x), 1)), _sigmoid((x @ p[:width].astype(x.dtype))[:, None] - cuts), np.zeros((len(x), 1))], 1)
         slope = above * (1 - above)
         rows = np.arange(len(x))
         chance = np.maximum(above[rows, grades] - above[rows, grades + 1], 1e-9)
@@ -100,7 +100,7 @@ def fit_numpy(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1
         by_cut[rows, grades + 1] -= slope[rows, grades + 1] / chance
         by_cut = by_cut[:, 1:-1] * share[:, None]
         cut = by_cut.sum(0)
-        gradient = np.concatenate([-(x.T @ by_cut.sum(1)) + penalty * p[:width], [cut.sum()], np.cumsum(cut[::-1])[::-1][1:] * gaps])
+        gradient = np.concatenate([-(x.T @ by_cut.sum(1).astype(x.dtype)) + penalty * p[:width], [cut.sum()], np.cumsum(cut[::-1])[::-1][1:] * gaps])
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
         p = p - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     return p[:width], np.concatenate([p[width:width + 1], p[width] + np.cumsum(np.exp(p[width + 1:]))])
