@@ -7,65 +7,99 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.llm.contamination import winnow
 from cargolens.llm.tables import hash_filter, in_filter, materialise, with_fields
-from cargolens.llm.words import ALPHANUMERIC, Words, find_words, hash_spans, slices, text_bytes
+from cargolens.llm.words import ALPHANUMERIC, Words, find_words, grams, hash_spans, slices, text_bytes
 from cargolens.session import ship_package
 
-UNIT_WORDS = 8  # one word in so many ends a unit by its hash
-_BREAKS = np.isin(np.arange(256), list(b"\n\r.!?"))
+WINDOW_WORDS = 16
+SPAN = 8  # of so many consecutive windows one is hashed, so a passage may reach 7 words further at both ends
+EDGE = SPAN - 1
+_BREAKS = np.isin(np.arange(256), list(b"\n\r"))
 _LAST = 2**63 - 1
 
 
 def text_units(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Words of each row, the first and end word of each unit, and the digests of the units.
 
-    A unit is a line, cut further at sentence ends and after words that their hash selects.
-    Such cuts move with the text, so a passage pasted into the middle of a line yields the same
-    units everywhere.  Case, spacing and punctuation don't count.
+    Units are whole lines, and overlapping windows of words chosen by the lowest hash among
+    neighbours.  That choice moves with the text, so a passage pasted into the middle of a line
+    yields the same windows everywhere; they cover all but up to ``EDGE`` words at its ends.  Case, spacing and
+    punctuation don't count.
     """
     words = find_words(texts, ALPHANUMERIC)
+    hashes, _ = grams(words, WINDOW_WORDS)
+    _, fits = grams(words, WINDOW_WORDS + SPAN - 1)
+    window = winnow(hashes, fits, SPAN)
     data, rows = text_bytes(texts)
-    breaks = np.concatenate([[0], np.cumsum(_BREAKS[data])])
-    base = np.repeat(rows[:-1], np.diff(words.first))
-    last = words.hash % np.uint64(UNIT_WORDS) == 0
-    last[:-1] |= breaks[(base + words.start)[1:]] > breaks[(base + words.end)[:-1]]
-    last[words.first[1:][np.diff(words.first) > 0] - 1] = True
-    end = np.flatnonzero(last) + 1
-    start = np.concatenate([[0], end[:-1]]) if len(end) else end
-    return words, start, end, hash_spans(words.hash, start, end)
+    breaks = np.concatenate([[0], np.cumsum(_BREAKS[data])])[np.repeat(rows[:-1], np.diff(words.first)) + words.start]
+    new = np.ones(len(breaks), bool)
+    new[1:] = np.diff(breaks) > 0
+    new[words.first[:-1][np.diff(words.first) > 0]] = True
+    line = np.flatnonzero(new)
+    line_end = np.append(line[1:], len(breaks))[:len(line)]
+    start, end = np.concatenate([line, window]), np.concatenate([line_end, window + WINDOW_WORDS])
+    digests = np.concatenate([hash_spans(words.hash, line, line_end), hashes[window]])
+    order = np.argsort(start, kind="stable")
+    return words, start[order], end[order], digests[order]
+
+
+def _around(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Marks of the ``EDGE`` words before (nearest first) and after each unit, 0 beyond the text."""
+    at = np.concatenate([start[:, None] - 1 - np.arange(EDGE), end[:, None] + np.arange(EDGE)], 1)
+    row = np.searchsorted(words.first, start, "right") - 1
+    inside = (at >= words.first[row][:, None]) & (at < words.first[row + 1][:, None])
+    return np.where(inside, words.hash[np.clip(at, 0, max(len(words.hash) - 1, 0))].astype(np.uint32) | np.uint32(1), np.uint32(0))
+
+
+def _reach(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words before and after a unit equal those around its other copy."""
+    same = (own == other) & (own != 0)
+    return np.cumprod(same[:, :EDGE], 1).sum(1), np.cumprod(same[:, EDGE:], 1).sum(1)
 
 
 def _unit_digests(docs: DataFrame, text: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """One row for each distinct unit of each text, with the columns of ``docs`` but the text."""
+    """One row for each distinct unit of each text, with the columns of ``docs`` but the text; for ``wanted`` digests with the words around."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted) if wanted is not None else None
     rest = docs.drop(text)
 
     def run(batches):
         for part in slices(batches, text):
-            words, start, _, digests = text_units(part.column(text))
+            words, start, end, digests = text_units(part.column(text))
             rows = words.row()[start]
             if shared:
                 may = in_filter(shared.value, digests)
-                rows, digests = rows[may], digests[may]
+                rows, digests, start, end = rows[may], digests[may], start[may], end[may]
             order = np.lexsort((digests, rows))
-            rows, digests = rows[order], digests[order]
+            rows, digests, start, end = rows[order], digests[order], start[order], end[order]
             new = np.ones(len(rows), bool)
             new[1:] = (rows[1:] != rows[:-1]) | (digests[1:] != digests[:-1])
             kept = part.drop_columns([text]).take(pa.array(rows[new]))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(digests[new].view(np.int64))], [*kept.schema.names, "digest"])
+            more = {"digest": pa.array(digests[new].view(np.int64))}
+            if shared:
+                marks = _around(words, start[new], end[new])
+                ends = np.arange(len(marks) + 1, dtype=np.int32) * np.int32(8 * EDGE)
+                more["around"] = pa.Array.from_buffers(pa.binary(), len(marks), [None, pa.py_buffer(ends), pa.py_buffer(marks.tobytes())])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *more.values()], [*kept.schema.names, *more])
+
+    return docs.mapInArrow(run, with_fields(rest.schema, "digest long, around binary" if shared else "digest long"))
+
+
+def _runs(marked: np.ndarray) -> np.ndarray:
+    """First and end position of each run of true values."""
+    return np.flatnonzero(np.diff(np.concatenate([[0], marked.view(np.int8), [0]]))).reshape(-1, 2)
+
 
-    return docs.mapInArrow(run, with_fields(rest.schema, "digest long"))
+def _covered(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in any of the spans."""
+    return np.cumsum(np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
 
 
-def _cut(text: bytes, words: Words, row: int, start: np.ndarray, end: np.ndarray, repeated: np.ndarray, least: int):
-    """The text without its repeated runs of units, and their character spans."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.view(np.int8), [0]])))
+def _cut(text: bytes, start: np.ndarray, gone: np.ndarray):
+    """The text without the words that are ``gone``, and the character spans taken out."""
     at, kept, spans = 0, [], []
-    for a, b in zip(edges[::2], edges[1::2]):
-        if end[b - 1] - start[a] < least:
-            continue
-        low = int(words.start[start[a]])
-        high = int(words.start[end[b - 1]]) if end[b - 1] < words.first[row + 1] else len(text)
+    for a, b in _runs(gone):
+        low, high = int(start[a]), int(start[b]) if b < len(start) else len(text)
         kept.append(text[at:low])
         spans.append((low, high))
         at = high
@@ -92,8 +126,11 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 .where("last > origin").drop("last"))
     repeated = materialise(repeated, "repeated-units")
     keyed = ranked.select("rank", F.xxhash64("text").alias("key"), "text")
-    later = (_unit_digests(keyed, "text", hash_filter(repeated, "digest")).join(repeated, "digest").where("rank > origin")
-             .groupBy("rank", "key").agg(F.collect_set("digest").alias("_later")))
+    found = _unit_digests(keyed, "text", hash_filter(repeated, "digest")).join(repeated, "digest")
+    found = materialise(found.withColumn("around", F.expr("if(rank = origin, around, null)")), "found-units")
+    origins = found.where("rank = origin").groupBy("digest").agg(F.min("around").alias("around"))
+    later = (found.where("rank > origin").drop("around").join(origins, "digest")
+             .groupBy("rank", "key").agg(F.collect_list(F.struct("digest", "around")).alias("_later")))
     later = materialise(later, "later-units")
 
     def run(batches):
@@ -106,13 +143,29 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             for i, (value, a, b) in enumerate(zip(column, first[:-1], first[1:])):
                 body = value.as_py()
                 own = digests[a:b]
-                again = np.ones(b - a, bool)
-                again[np.unique(own, return_index=True)[1]] = False
-                if lists[i].is_valid:
-                    again |= np.isin(own, lists[i].values.to_numpy().view(np.uint64))
+                _, once, which = np.unique(own, return_index=True, return_inverse=True)
+                earlier = once[which] + a
+                again = start[a:b] >= end[earlier]  # a copy that overlaps the first is part of it
+                other = lists[i].values if lists[i].is_valid else None
+                if other is not None:
+                    known = other.field("digest").to_numpy().view(np.uint64)
+                    order = np.argsort(known)
+                    place = order[np.minimum(np.searchsorted(known, own, sorter=order), len(known) - 1)]
+                    before = known[place] == own
+                    again |= before
                 found = []
                 if again.any():
-                    cut, found = _cut(body.encode(), words, i, start[a:b], end[a:b], again, least_words)
+                    base, n = words.first[i], words.first[i + 1] - words.first[i]
+                    low, high = start[a:b][again], end[a:b][again]
+                    marks = _around(words, start[earlier[again]], end[earlier[again]])
+                    if other is not None:
+                        around = np.frombuffer(b"".join(other.field("around").to_pylist()), np.uint32).reshape(-1, 2 * EDGE)
+                        marks = np.where(before[again][:, None], around[place[again]], marks)
+                    back, on = _reach(_around(words, low, high), marks)
+                    gone = _covered(low - back - base, high + on - base, n)
+                    for low, high in _runs(gone):
+                        gone[low:high] = high - low >= least_words
+                    cut, found = _cut(body.encode(), words.start[base:base + n], gone)
                     body = cut.decode()
                 texts.append(body)
                 spans.append(found)

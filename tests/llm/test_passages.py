@@ -36,3 +36,13 @@ def test_odd_rows(spark, documents, document_table, empty_table):
     table = spark.createDataFrame(rows, "doc_id long, text string, digest long")
     got = {r.digest: r.text for r in remove_repeated_passages(table).collect()}
     assert got[3].strip() == line + "." and not got[2].strip() and len(got[1]) < 20 and len(got[4]) < 60
+
+
+def test_every_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    shared = [words(51) for _ in range(200)]  # made-up words without marks between them
+    rows = [(i, f"{words(20)} {shared[i % 200]} {words(20)}") for i in range(400)]
+    got = {r.doc_id: r.removed_spans for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(400) if got[i]] == list(range(200, 400))
+    assert all(got[i][0].end - got[i][0].start >= len(shared[0]) for i in range(200, 400))
