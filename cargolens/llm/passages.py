@@ -19,8 +19,8 @@ _BREAKS = np.isin(np.arange(256), list(b"\n\r"))
 _LAST = 2**63 - 1
 
 
-def text_units(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of each row, the first and end word of each unit, and the digests of the units.
+def text_units(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each row; first and end word of each unit, its digest, and whether it is a whole line.
 
     Units are whole lines, and overlapping windows of words chosen by the lowest hash among
     neighbours.  That choice moves with the text, so a passage pasted into the middle of a line
@@ -41,7 +41,7 @@ def text_units(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarr
     start, end = np.concatenate([line, window]), np.concatenate([line_end, window + WINDOW_WORDS])
     digests = np.concatenate([hash_spans(words.hash, line, line_end), hashes[window]])
     order = np.argsort(start, kind="stable")
-    return words, start[order], end[order], digests[order]
+    return words, start[order], end[order], digests[order], order < len(line)
 
 
 def _around(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -65,7 +65,7 @@ def _unit_digests(docs: DataFrame, text: str, wanted: np.ndarray | None = None)
 
     def run(batches):
         for part in slices(batches, text):
-            words, start, end, digests = text_units(part.column(text))
+            words, start, end, digests, _ = text_units(part.column(text))
             rows = words.row()[start]
             if shared:
                 may = in_filter(shared.value, digests)
@@ -95,11 +95,18 @@ def _covered(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n] > 0
 
 
-def _cut(text: bytes, start: np.ndarray, gone: np.ndarray):
-    """The text without the words that are ``gone``, and the character spans taken out."""
+def _cut(text: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray):
+    """The text without the words that are ``gone``, and the character spans taken out.
+
+    Marks at the beginning and end of a line go with its first and last word.
+    """
     at, kept, spans = 0, [], []
     for a, b in _runs(gone):
         low, high = int(start[a]), int(start[b]) if b < len(start) else len(text)
+        before = int(end[a - 1]) if a else 0
+        ahead, behind = (np.flatnonzero(_BREAKS[np.frombuffer(text[x:y], np.uint8)]) for x, y in ((before, low), (int(end[b - 1]), high)))
+        low = before + int(ahead[-1]) + 1 if len(ahead) else low if a else 0
+        high = int(end[b - 1]) + int(behind[0]) + 1 if len(behind) else high
         kept.append(text[at:low])
         spans.append((low, high))
         at = high
@@ -110,12 +117,13 @@ def _cut(text: bytes, start: np.ndarray, gone: np.ndarray):
     return b"".join(kept), spans
 
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 25) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 25,
+                             short_lines: bool = False) -> DataFrame:
     """``docs`` with each repeated passage kept only where it comes first, and ``removed_spans``.
 
-    Documents rank by their whole-number id (null last), passages within one by position.  A run
-    of repeated units goes when it has at least ``least_words`` words, so that chance repeats of
-    short phrases stay.  ``removed_spans`` lists the character spans taken out of the original
+    Documents rank by their whole-number id (null last), passages within one by position.  A
+    repeated passage goes when it has at least ``least_words`` words, so that chance repeats of
+    short phrases stay; with ``short_lines`` a repeated whole line goes at any length.  ``removed_spans`` lists the character spans taken out of the original
     text.  Rows that share an id rank alike and both keep what they share; so do rows without
     one.  Null texts stay null, texts without words stay as they are.
     """
@@ -136,7 +144,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     def run(batches):
         for part in slices(batches, text):
             column = part.column(text)
-            words, start, end, digests = text_units(column)
+            words, start, end, digests, whole = text_units(column)
             first = np.searchsorted(start, words.first)
             lists = part.column("_later")
             texts, spans = [], []
@@ -162,10 +170,12 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                         around = np.frombuffer(b"".join(other.field("around").to_pylist()), np.uint32).reshape(-1, 2 * EDGE)
                         marks = np.where(before[again][:, None], around[place[again]], marks)
                     back, on = _reach(_around(words, low, high), marks)
-                    gone = _covered(low - back - base, high + on - base, n)
+                    line = whole[a:b][again]
+                    lines = _covered(low[line] - base, high[line] - base, n)
+                    gone = lines | _covered((low - back)[~line] - base, (high + on)[~line] - base, n)
                     for low, high in _runs(gone):
                         gone[low:high] = high - low >= least_words
-                    cut, found = _cut(body.encode(), words.start[base:base + n], gone)
+                    cut, found = _cut(body.encode(), words.start[base:base + n], words.end[base:base + n], gone | lines if short_lines else gone)
                     body = cut.decode()
                 texts.append(body)
                 spans.append(found)

@@ -12,9 +12,9 @@ from cargolens.sources.tables import read_table
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier document has, and the spans removed."""
+    """Documents without the passages and lines that an earlier document has, and the spans removed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return passages.remove_repeated_passages(docs)
+    return passages.remove_repeated_passages(docs, short_lines=True)
 
 
 def perspective_chats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,9 @@ def test_every_passage_of_fifty_words_is_found(spark):
     got = {r.doc_id: r.removed_spans for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [i for i in range(400) if got[i]] == list(range(200, 400))
     assert all(got[i][0].end - got[i][0].start >= len(shared[0]) for i in range(200, 400))
+
+
+def test_short_lines_stay_once(spark):
+    rows = [(1, "* Share this page!\nOne story."), (2, "Another story.\n* Share this page!\n\n  - Its end, to share this page"), (3, "* share this page")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), short_lines=True).collect()}
+    assert got == {1: rows[0][1], 2: "Another story.\n\n  - Its end, to share this page", 3: ""}
