@@ -25,9 +25,9 @@ def text_units(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarr
     Units are whole lines, and overlapping windows of words chosen by the lowest hash among
     neighbours.  That choice moves with the text, so a passage pasted into the middle of a line
     yields the same windows everywhere; they cover all but up to ``EDGE`` words at its ends.  Case, spacing and
-    punctuation don't count.
+    punctuation don't count.  In scripts written without spaces each character counts as a word.
     """
-    words = find_words(texts, ALPHANUMERIC)
+    words = find_words(texts, ALPHANUMERIC, by_character=True)
     hashes, _ = grams(words, WINDOW_WORDS)
     _, fits = grams(words, WINDOW_WORDS + SPAN - 1)
     window = winnow(hashes, fits, SPAN)

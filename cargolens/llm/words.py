@@ -41,6 +41,19 @@ NON_SPACE = byte_class([(0x00, 0x08), (0x0E, 0x1F), (0x21, 0xFF)])
 ALPHANUMERIC = byte_class([(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)])
 
 
+def _spaceless() -> np.ndarray:
+    """Bytes per character, by its first two UTF-8 bytes, in scripts written without spaces (0 in others)."""
+    table = np.zeros(1 << 16, np.uint8)
+    for low, high in [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE3BF), (0xE480, 0xE9BF), (0xEFA4, 0xEFAB)]:
+        table[low:high + 1] = 3  # Thai and Lao, Burmese, Khmer, kana, Chinese characters
+    table[0xF0A0:0xF0B3 + 1] = 4
+    return table
+
+
+_SPACELESS = _spaceless()
+_WIDE_MARKS = [(0xE38080, 0xE38084), (0xE38088, 0xE380A0), (0xEFBC81, 0xEFBC8F), (0xEFBC9A, 0xEFBCA0), (0xEFBDA1, 0xEFBDA4)]
+
+
 class Words(NamedTuple):
     """Words of a column slice: those of row i are ``first[i]:first[i + 1]``."""
 
@@ -102,13 +115,26 @@ def hash_spans(values: np.ndarray, start: np.ndarray, end: np.ndarray, lookup: n
     return mix(out)
 
 
-def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Words of every row: the longest runs of ``word_bytes``."""
+def find_words(texts: pa.Array, word_bytes: np.ndarray, by_character: bool = False) -> Words:
+    """Words of every row: the longest runs of ``word_bytes``.
+
+    With ``by_character``, each character of scripts written without spaces is a word, and their
+    punctuation marks are none.
+    """
     data, rows = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[rows] = True
+    if by_character:
+        lead = np.flatnonzero(data >= 0xE0)  # characters of three or four bytes
+        pair = data[lead].astype(np.int64) << 8 | data[lead + 1]
+        size = _SPACELESS[pair]
+        cut[lead[size > 0]] = cut[(lead + size)[size > 0]] = True
+        code = pair << 8 | data[lead + 2]
+        marks = lead[np.logical_or.reduce([(code >= low) & (code <= high) for low, high in _WIDE_MARKS])]
+        for k in (1, 2, 3):
+            inside[marks + k] = False
     start = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     end = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
     first = np.searchsorted(start, rows)

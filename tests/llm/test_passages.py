@@ -52,3 +52,14 @@ def test_short_lines_stay_once(spark):
     rows = [(1, "* Share this page!\nOne story."), (2, "Another story.\n* Share this page!\n\n  - Its end, to share this page"), (3, "* share this page")]
     got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), short_lines=True).collect()}
     assert got == {1: rows[0][1], 2: "Another story.\n\n  - Its end, to share this page", 3: ""}
+
+
+def test_scripts_without_spaces(spark):
+    rng = random.Random(6)
+    for low, high, mark in ((0x4E00, 0x9FFF, "。"), (0x3042, 0x3093, "、"), (0x0E01, 0x0E2E, "")):  # random characters, not real text
+        text = lambda n: "".join(chr(rng.randint(low, high)) for _ in range(n))
+        shared = text(40) + mark + text(40)
+        rows = [(i, text(30) + mark + shared + mark + text(30)) for i in range(3)]
+        got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got[0].text == rows[0][1]
+        assert all(len(got[i].removed_spans) == 1 and 58 <= len(got[i].text) <= 62 for i in (1, 2))
