@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import contamination, dialogue, language, licenses, mixture, near_text, passages, tokens, toxicity, vectors
+from cargolens.llm import contamination, dialogue, language, licenses, mixture, near_text, passages, suffixes, tokens, toxicity, vectors
 from cargolens.sources.tables import read_table
 
 
@@ -76,3 +76,11 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in each document with their coverage and place."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document's text is covered by strings of 100 bytes that start earlier in the corpus."""
+    found = suffixes.remove_earlier_strings(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
