@@ -9,6 +9,7 @@ are dealt to buckets by their leading digest bits, and each task sorts one bucke
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -60,17 +61,32 @@ def _buckets(keys: np.ndarray, count: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int32)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and which of them occur more than once."""
+    keys = np.sort(keys)
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[new], np.diff(np.append(new, len(keys))) > 1
+
+
 def _told(keys: np.ndarray, answers: list | None, count: int) -> np.ndarray:
     """Which of a document's distinct ``keys`` the buckets' answers mark."""
     out = np.zeros(len(keys), bool)
-    if answers:
-        bucket = _buckets(keys, count)
-        for answer in answers:
-            a, b = np.searchsorted(bucket, [answer["bucket"], answer["bucket"] + 1])
-            out[a:b] |= np.unpackbits(np.frombuffer(answer["marks"], np.uint8), count=b - a).view(bool)
+    for answer in answers or ():
+        bucket = np.frombuffer(answer["buckets"], np.int32)
+        low, high = np.searchsorted(_buckets(keys, count), [bucket, bucket + 1])
+        size = high - low
+        space = (size + 7) // 8 * 8
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        bits = np.unpackbits(np.frombuffer(answer["marks"], np.uint8)).view(bool)
+        out[place + np.repeat(low, size)] |= bits[place + np.repeat(np.cumsum(space) - space, size)]
     return out
 
 
+def _among(keys: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are among the ordered ``few``."""
+    return few[np.minimum(np.searchsorted(few, keys), len(few) - 1)] == keys if len(few) else np.zeros(len(keys), bool)
+
+
 def _names(body: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sampled positions of a text and their names."""
     reach = length - PERIOD + 1
@@ -82,8 +98,8 @@ def _names(body: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _suffixes(body: np.ndarray, length: int, answers: list | None, count: int) -> np.ndarray:
     """Starts of the suffixes that share a name with another one."""
     at, names = _names(body, length)
-    known, which, times = np.unique(names, return_inverse=True, return_counts=True)
-    shared = at[((times > 1) | _told(known, answers, count))[which]]
+    known, twice = _distinct(names)
+    shared = at[_among(names, known[twice | _told(known, answers, count)])]
     if not len(shared):
         return shared
     n = len(body) + 1
@@ -105,12 +121,13 @@ def _pack(ranks: list, texts: list, keys: list, count: int, width: int) -> pa.Re
     rank, text = np.array(ranks, np.int64)[members], np.array(texts, np.int64)[members]
     edges = np.append(np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]])), len(of))
     starts = np.append(new, len(doc))
-    rows = [(int(of[a]), rank[a:b].tobytes(), text[a:b].tobytes(), sizes[a:b].tobytes(), low[starts[a]:starts[b]].tobytes())
+    part = int.from_bytes(os.urandom(8)) >> 1
+    rows = [(part, int(of[a]), rank[a:b].tobytes(), text[a:b].tobytes(), sizes[a:b].tobytes(), low[starts[a]:starts[b]].tobytes())
             for a, b in zip(edges[:-1], edges[1:])]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])], _PACK)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), *[pa.binary()] * 4])], _PACK)
 
 
-_PACK = ["bucket", "ranks", "texts", "sizes", "keys"]
+_PACK = ["part", "bucket", "ranks", "texts", "sizes", "keys"]
 
 
 def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -140,10 +157,32 @@ def _sort_bucket(bucket: int, packs: list[dict], width: int, earlier: bool) -> p
     bits = np.zeros(int(ends[-1]) * 8, bool)
     bits[(np.arange(len(key)) + np.repeat(ends[:-1] * 8 - starts, sizes))[order[found]]] = True
     marks = np.packbits(bits)
-    told = np.flatnonzero(np.add.reduceat(marks, ends[:-1], dtype=np.int64) > 0)
-    column = _binaries(marks, ends).take(pa.array(told))
-    return pa.RecordBatch.from_arrays([pa.array(rank[told]), pa.array(text[told]), pa.array(np.full(len(told), bucket, np.int32)), column],
-                                      ["rank", "key", "bucket", "marks"])
+    told = np.add.reduceat(marks, ends[:-1], dtype=np.int64) > 0
+    marks = marks[np.repeat(told, space)]
+    held = np.cumsum([0, *[len(p["ranks"]) // 8 for p in packs]])
+    at = np.concatenate([[0], np.cumsum(told)])[held]
+    byte = np.concatenate([[0], np.cumsum(space * told)])[held]
+    rank, text, space = rank[told], text[told], space[told].astype(np.int32)
+    rows = [(pack["part"], bucket, rank[a:b].tobytes(), text[a:b].tobytes(), space[a:b].tobytes(), marks[c:d].tobytes())
+            for pack, a, b, c, d in zip(packs, at[:-1], at[1:], byte[:-1], byte[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), *[pa.binary()] * 4])],
+                                      ["part", "bucket", "ranks", "texts", "spaces", "marks"])
+
+
+def _by_document(answers: list[dict]) -> pa.RecordBatch:
+    """The buckets' answers about one part of the documents, as one row per document."""
+    rank, text = (np.concatenate([np.frombuffer(a[c], np.int64) for a in answers]) for c in ("ranks", "texts"))
+    space = np.concatenate([np.frombuffer(a["spaces"], np.int32) for a in answers]).astype(np.int64)
+    bucket = np.repeat(np.array([a["bucket"] for a in answers], np.int32), [len(a["ranks"]) // 8 for a in answers])
+    start = np.cumsum(space) - space
+    order = np.lexsort((bucket, text, rank))
+    rank, text, bucket, space, start = rank[order], text[order], bucket[order], space[order], start[order]
+    ends = np.concatenate([[0], np.cumsum(space)])
+    marks = np.frombuffer(b"".join(a["marks"] for a in answers), np.uint8)[np.repeat(start - ends[:-1], space) + np.arange(ends[-1])]
+    new = np.flatnonzero(np.concatenate([[True], (rank[1:] != rank[:-1]) | (text[1:] != text[:-1])])) if len(rank) else np.zeros(0, np.int64)
+    edges = np.append(new, len(rank))
+    return pa.RecordBatch.from_arrays([pa.array(rank[new]), pa.array(text[new]), _binaries(bucket, edges * 4), _binaries(marks, ends[edges])],
+                                      ["rank", "key", "buckets", "marks"])
 
 
 def _ask(docs: DataFrame, length: int, count: int, suffixes: bool) -> DataFrame:
@@ -161,7 +200,7 @@ def _ask(docs: DataFrame, length: int, count: int, suffixes: bool) -> DataFrame:
                 if len(found):
                     ranks.append(rank)
                     texts.append(text)
-                    keys.append(np.unique(found))
+                    keys.append(_distinct(found)[0])
                     held += len(found)
                 if held >= PACK_KEYS:
                     yield _pack(ranks, texts, keys, count, width)
@@ -169,14 +208,23 @@ def _ask(docs: DataFrame, length: int, count: int, suffixes: bool) -> DataFrame:
         if held:
             yield _pack(ranks, texts, keys, count, width)
 
-    def settle(batches: Iterator[pa.RecordBatch]):
+    def by(column: str, batches: Iterator[pa.RecordBatch]):
         rows = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
-        for bucket, packs in groupby(rows, lambda row: row["bucket"]):
-            yield _sort_bucket(bucket, list(packs), width, suffixes)
+        return ((value, list(group)) for value, group in groupby(rows, lambda row: row[column]))
+
+    def settle(batches: Iterator[pa.RecordBatch]):
+        return (_sort_bucket(bucket, packs, width, suffixes) for bucket, packs in by("bucket", batches))
+
+    def gather(batches: Iterator[pa.RecordBatch]):
+        return (_by_document(answers) for _, answers in by("part", batches))
 
-    packs = docs.mapInArrow(deal, "bucket int, ranks binary, texts binary, sizes binary, keys binary")
-    answers = packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, "rank long, key long, bucket int, marks binary")
-    return answers.groupBy("rank", "key").agg(F.collect_set(F.struct("bucket", "marks")).alias("told"))
+    packs = docs.mapInArrow(deal, "part long, bucket int, ranks binary, texts binary, sizes binary, keys binary")
+    answers = packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        settle, "part long, bucket int, ranks binary, texts binary, spaces binary, marks binary")
+    # Written out, since parts are numbered at random and a repeated task would number them anew.
+    answers = materialise(answers, "bucket-answers").repartition("part").sortWithinPartitions("part")
+    return (answers.mapInArrow(gather, "rank long, key long, buckets binary, marks binary")
+            .groupBy("rank", "key").agg(F.collect_set(F.struct("buckets", "marks")).alias("told")))
 
 
 def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -215,9 +263,12 @@ def remove_earlier_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
                     gone[0] = 1
                 elif not copy:
                     start = _suffixes(body, length, part.column("names")[i].as_py(), count)
-                    known, once, which = np.unique(digests(body, start, length), return_index=True, return_inverse=True)
-                    again = _told(known, part.column("suffixes")[i].as_py(), count)[which]
-                    again |= once[which] < np.arange(len(start))
+                    keys = digests(body, start, length)
+                    known, twice = _distinct(keys)
+                    again = _among(keys, known[_told(known, part.column("suffixes")[i].as_py(), count)])
+                    if twice.any():
+                        order = np.argsort(keys, kind="stable")
+                        again[order[1:][keys[order[1:]] == keys[order[:-1]]]] = True
                     gone[start[again]] += 1
                     gone[start[again] + length] -= 1
                 lost = np.cumsum(gone)[:-1] > 0
