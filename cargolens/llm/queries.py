@@ -70,7 +70,8 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of toxic language in each document, learned from the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("grade"))
-    return toxicity.grade_severity(docs, toxicity.train(docs.join(labels, "doc_id"))).drop("text")
+    labelled = docs.join(F.broadcast(toxicity.draw_labels(labels)), "doc_id")
+    return toxicity.grade_severity(docs, toxicity.train(labelled)).drop("text")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,7 @@ from cargolens.session import ship_package
 
 BUCKETS = 1 << 20
 STEMS = (4, 5, 6)  # bytes of word beginnings
-MOST_FEATURES = 1024
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 200_000
 _LOWER = np.arange(256, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x7F4A7C15)
 _LOWER[65:91] = _LOWER[97:123]
 
@@ -47,25 +46,52 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row, (hashes % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def telling_features(docs: DataFrame, least_share: float = 0.01, least_documents: int = 4, lift: float = 10.0) -> np.ndarray:
-    """Buckets that occur in toxic texts (``grade`` > 0) ``lift`` times as often as in others, strongest first up to a fixed number."""
+class SparseRows:
+    """Feature values of the rows, as far as they aren't 0, for the two products that fitting needs."""
+
+    dtype = np.dtype(float)
+
+    def __init__(self, row: np.ndarray, at: np.ndarray, value: np.ndarray, shape: tuple[int, int]):
+        self.row, self.at, self.value, self.shape = row, at, value, shape
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, weights[self.at] * self.value, self.shape[0])
+
+    @property
+    def T(self) -> SparseRows:
+        return SparseRows(self.at, self.row, self.value, self.shape[::-1])
+
+
+def draw_labels(labels: DataFrame, doc_id: str = "doc_id", most: int = SAMPLE_DOCUMENTS, seed: int = 0) -> DataFrame:
+    """``labels``, or about ``most`` of them by a hash of their id, so that they can be broadcast."""
+    share = most / max(labels.count(), most)
+    return labels.where(F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 30)) < share * (1 << 30))
+
+
+def telling_features(docs: DataFrame, toxic: int, clean: int, least_documents: int = 4, lift: float = 10.0) -> np.ndarray:
+    """Buckets in ``least_documents`` toxic texts (``grade`` > 0) or more, and there ``lift`` times as often as in others.
+
+    ``toxic`` and ``clean`` say how many texts there are of both kinds.
+    """
     def count(batches):
         total = np.zeros((2, BUCKETS), np.int64)
         for part in slices(batches, "text"):
             row, bucket = _features(part.column("text"))
-            toxic = part.column("grade").to_numpy() > 0
+            graded = part.column("grade").to_numpy() > 0
             once = np.unique(row * BUCKETS + bucket)
             for k in (0, 1):
-                total[k] += np.bincount(once[toxic[once // BUCKETS] == k] % BUCKETS, minlength=BUCKETS)
+                total[k] += np.bincount(once[graded[once // BUCKETS] == k] % BUCKETS, minlength=BUCKETS)
         at = np.flatnonzero(total.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])], ["bucket", "clean", "toxic"])
 
-    totals = docs.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") <= 0)).first()
     rate = lambda column, n: (F.col(column) + 0.5) / (n + 1.0)
     counts = docs.select("text", "grade").mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    strong = counts.where((F.col("toxic") >= max(least_documents, least_share * totals[0])) & (rate("toxic", totals[0]) >= lift * rate("clean", totals[1])))
-    return np.array(sorted(r.bucket for r in strong.orderBy(F.desc("toxic"), "bucket").limit(MOST_FEATURES).collect()), np.int64)
+    strong = counts.where((F.col("toxic") >= least_documents) & (rate("toxic", toxic) >= lift * rate("clean", clean)))
+    return np.array(sorted(r.bucket for r in strong.select("bucket").collect()), np.int64)  # at most BUCKETS
 
 
 def _counts(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,13 +107,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_numpy(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1e-3, steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of the cumulative-link model, by gradient descent with adaptive steps."""
+def _shares(grades: np.ndarray, times: np.ndarray, levels: int) -> np.ndarray:
+    """Weight of each row; clean and toxic texts weigh the same in all."""
+    share = times / np.maximum(np.bincount(grades, times, minlength=levels), 1)[grades]
+    share[grades > 0] /= levels - 1
+    return share / share.sum()
+
+
+def fit_numpy(x: np.ndarray | SparseRows, grades: np.ndarray, levels: int, penalty: float | np.ndarray = 1e-3, steps: int = 400, rate: float = 0.05,
+              times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds of the cumulative-link model, by gradient descent with adaptive steps.
+
+    A row counts ``times`` times, once by default.
+    """
     p = np.concatenate([np.zeros(x.shape[1]), [1.0], np.zeros(levels - 2)])
     first, second, width = np.zeros_like(p), np.zeros_like(p), x.shape[1]
-    share = 1 / np.maximum(np.bincount(grades, minlength=levels), 1)[grades]
-    share[grades > 0] /= levels - 1  # clean and toxic texts weigh the same
-    share /= share.sum()
+    share = _shares(grades, np.ones(len(grades)) if times is None else times, levels)
     for step in range(1, steps + 1):
         gaps = np.exp(p[width + 1:])
         cuts = np.concatenate([p[width:width + 1], p[width] + np.cumsum(gaps)])
@@ -106,46 +141,55 @@ def fit_numpy(x: np.ndarray, grades: np.ndarray, levels: int, penalty: float = 1
     return p[:width], np.concatenate([p[width:width + 1], p[width] + np.cumsum(np.exp(p[width + 1:]))])
 
 
-def train(docs: DataFrame, text: str = "text", grade: str = "grade", levels: int = 4, sample: int = SAMPLE_DOCUMENTS, seed: int = 0) -> SeverityModel:
-    """Fit to graded texts: 0 is clean, higher is worse.
+def train(docs: DataFrame, text: str = "text", grade: str = "grade", levels: int = 4, most: int = SAMPLE_DOCUMENTS) -> SeverityModel:
+    """Fit to graded texts, about ``most`` of them where there are more: 0 is clean, higher is worse.
 
-    Feature statistics cover all graded texts; the regression sees at most about ``sample`` of
-    each kind.  Where labels only tell toxic from clean, toxic texts are graded 1 to
-    ``levels - 1`` by how much they use the telling features.  Without toxic texts nothing is
-    ever toxic.
+    However rare a telling word is among the toxic texts, it weighs as much as its own texts
+    suggest.  Where labels only tell toxic from clean, toxic texts are graded 1 to ``levels - 1``
+    by how much they use the telling features.  Without toxic texts nothing is ever toxic.  Rows
+    without text or grade are left out; a repeated row counts each time.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"), F.col(grade).cast("int").alias("grade")).dropna()
-    features = telling_features(rows)
+    toxic, clean = rows.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") <= 0)).first()
+    share = most / max(toxic + clean, most)
+    if share < 1:
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    features = telling_features(rows, int(toxic * share), int(clean * share))
     if not len(features):
         return SeverityModel(features, np.zeros(0), np.array([40.0]))
-    sizes = {bool(r.toxic): r.n for r in rows.groupBy((F.col("grade") > 0).alias("toxic")).agg(F.count("*").alias("n")).collect()}
-    chance = F.when(F.col("grade") > 0, min(1.0, sample / sizes.get(True, 1))).otherwise(min(1.0, sample / sizes.get(False, 1)))
-    drawn = rows.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) < chance * (1 << 20))
+    shared = docs.sparkSession.sparkContext.broadcast(features)
 
     def run(batches):
         for part in slices(batches, "text"):
-            row, at, value = _counts(features, part.column("text"))
+            row, at, value = _counts(shared.value, part.column("text"))
             edges = np.searchsorted(row, np.arange(part.num_rows + 1))
             lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(v)) for v in (at, value)]
             yield pa.RecordBatch.from_arrays([part.column("grade"), *lists], ["grade", "at", "value"])
 
-    got = sorted(drawn.mapInArrow(run, "grade int, at array<long>, value array<double>").collect())
-    x, grades = np.zeros((len(got), len(features)), np.float32), np.array([r.grade for r in got])
-    for i, r in enumerate(got):
-        x[i, r.at] = r.value
+    # Texts without any feature differ by grade alone; the others are few and short.
+    got = rows.mapInArrow(run, "grade int, at array<long>, value array<double>").groupBy("grade", "at", "value").count().collect()
+    got = sorted((r.grade, r.at, r.value, r["count"]) for r in got)
+    grades, times = (np.array([r[k] for r in got]) for k in (0, 3))
+    row = np.repeat(np.arange(len(got)), [len(r[1]) for r in got])
+    at, value = (np.array([v for r in got for v in r[k]], kind) for k, kind in ((1, np.int64), (2, float)))
+    x = SparseRows(row, at, value, (len(got), len(features)))
     if grades.max() == 1 and levels > 2:
-        amount, toxic = x.sum(1), grades > 0
-        cuts = np.quantile(amount[toxic], np.arange(1, levels - 1) / (levels - 1))
+        amount, toxic = x @ np.ones(len(features)), grades > 0
+        cuts = np.quantile(np.repeat(amount[toxic], times[toxic]), np.arange(1, levels - 1) / (levels - 1))
         grades[toxic] += np.searchsorted(cuts, amount[toxic], "right")
     grades = np.clip(grades, 0, levels - 1)
-    return SeverityModel(features, *fit_numpy(x, grades, levels))
+    share = _shares(grades, times, levels)
+    penalty = 0.02 * np.bincount(at, share[row] * value ** 2, len(features))
+    return SeverityModel(features, *fit_numpy(x, grades, levels, penalty, times=times))
 
 
 def grade_severity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
     """``docs`` with the expected ``severity`` (0 to the highest grade), ``chance_toxic`` and ``toxic``.
 
     A null text or one without words has none of the features and gets the severity of plain text.
+    Whole texts are read, however long, and each row is graded by itself.  Given columns with the
+    names of the results are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("severity", "chance_toxic", "toxic")

@@ -39,3 +39,27 @@ def test_thresholds_are_ordered_and_recovered():
 def test_without_toxic_texts(spark):
     table = spark.createDataFrame([("a b c", 0), (None, 1)], "text string, grade int")
     assert not toxicity.grade_severity(table, toxicity.train(table)).where("toxic").count()
+
+
+def test_rare_insults_count(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(prose(rng, 30) + (["zorkel"] if i % 5 == 0 else [])), int(i % 5 == 0)) for i in range(6000)]
+    for i in range(0, 6000, 1000):  # 6 of 1,200 toxic texts use another invented word only
+        rows[i] = (i, rows[i][1].replace("zorkel", "quaggish"), 1)
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, grade int"))
+    new = [(1, " ".join(prose(rng, 30) + ["quaggish"])), (2, " ".join(prose(rng, 30)))]
+    found = {r.doc_id: r for r in toxicity.grade_severity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert found[1].toxic and not found[2].toxic and found[1].severity > found[2].severity + 0.5
+
+
+def test_labels_stay_bounded(spark):
+    labels = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    assert toxicity.draw_labels(labels).count() == 20_000
+    assert 1_700 < toxicity.draw_labels(labels, most=2_000).count() < 2_300
+
+
+def test_very_long_and_repeated_texts(spark):
+    rows = [("zorkel " * 3 + "fine", 1)] * 8 + [("fine " * 5, 0)] * 30
+    model = toxicity.train(spark.createDataFrame(rows, "text string, grade int"))
+    long = spark.createDataFrame([("fine " * 300_000 + "zorkel zorkel zorkel",), ("fine " * 300_000,)], "text string")
+    assert [r.toxic for r in toxicity.grade_severity(long, model).collect()] == [True, False]
