@@ -6,12 +6,11 @@ Design choices for scale:
   thousands of values, beyond what tree binning handles; each is encoded as the mean
   lead time of its value on the training split (unseen values get the global mean).
   The encoders are small (feature, value, mean) tables joined back by value.
-* Models are MLlib ``GBTRegressor`` (absolute loss) / ``GBTClassifier`` (distributed
-  tree boosting); the classifier uses class-balanced weights.  They train on the strict
-  history features (route statistics from earlier shipments only), so no training row
-  sees its own outcome.
-* The 10 % / 90 % bounds are split-conformal: quantiles of hold-out residuals per ship
-  mode (global fallback) added to the point prediction, so they need no quantile loss.
+* The lead time comes from MLlib's ``GBTRegressor`` (absolute loss), which stops adding trees
+  when the error on a fold kept apart no longer falls.  Bounds, the chance of delay at any
+  threshold and explanations come from one forest, whose leaves keep the lead times of past
+  shipments (``operators/leaves.py``).  Both train on the strict history features (route
+  statistics from earlier shipments only), so no training row sees its own outcome.
 * Folds are assigned by a seeded hash order within each class, numbered with the
   range-partitioned prefix helper: exact stratification, same result on every run.
 """
@@ -22,16 +21,16 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.functions.numeric import attach_scalars
-from cargolens.functions.ordered import exact_quantiles, keyed_prefix
+from cargolens.functions.ordered import keyed_prefix
+from cargolens.operators import leaves
 from cargolens.operators.features import CATEGORICAL_FEATURES
+from cargolens.session import fresh_work_dir, shuffle_partitions
 
 MODEL_NUMERIC = [
     "units", "route_distance_km", "month_num", "order_week", "order_dayofweek", "is_weekend", "is_holiday",
@@ -40,14 +39,12 @@ MODEL_NUMERIC = [
     "moving_avg_lead_time", "rolling_7", "rolling_30", "trend_slope", "load_per_shipment", "units_bucket_code",
 ]
 MODEL_FEATURES = MODEL_NUMERIC + CATEGORICAL_FEATURES
-RESIDUAL_GRID = [i / 100 for i in range(1, 100)]
 
 
 @dataclass
 class ModelParams:
     seed: int = 42
-    reg_iter: int = 60
-    clf_iter: int = 60
+    iterations: int = 60  # of boosting at most, and trees of the forest
     depth: int = 6
     step: float = 0.1
     max_bins: int = 64
@@ -119,94 +116,102 @@ def _cast_numeric(rows: DataFrame) -> DataFrame:
 @dataclass
 class ModelBundle:
     regressor: PipelineModel
-    classifier: PipelineModel
+    forest: leaves.LeafForest
     encoders: DataFrame
-    residuals: DataFrame | None        # (ship_mode | null, q10, q90)
-    residual_grid: DataFrame | None    # (ship_mode | null, p, q)
     context: DataFrame
     metrics: dict
     importance: DataFrame       # (feature, importance_pct)
     threshold: int
 
 
-def fit_models(spark: SparkSession, feats: DataFrame, context: DataFrame, params: ModelParams | None = None,
-               holdout_out: list | None = None, fold_col: str | None = None,
-               with_intervals: bool = True) -> ModelBundle:
-    """Train on folds 1..4 and evaluate on fold 0.
+@dataclass
+class TrainingRows:
+    rows: DataFrame  # order_id, fold, ship_mode, lead_time_days, delay_label, threshold, features
+    prepare: PipelineModel
+    encoders: DataFrame
+    threshold: int
+
 
-    Folds come from :func:`stratified_folds` unless ``fold_col`` names a column of
-    ``feats`` that already holds them (0 = hold-out).  ``with_intervals=False`` skips the
-    residual tables (used for cross-validation, where only metrics matter).
+def training_rows(feats: DataFrame, seed: int = 42, fold_col: str | None = None) -> TrainingRows:
+    """Encoded rows to train on, with everything learned from outcomes taken from folds 2 and up.
+
+    Folds come from :func:`stratified_folds` unless ``fold_col`` names a column of ``feats`` that
+    already holds them (0 = hold-out).
     """
-    p = params or ModelParams()
     if fold_col:
         rows = feats.withColumn("fold", F.col(fold_col))
     else:
-        folds = stratified_folds(feats, p.seed).select("order_id", "fold")
-        rows = feats.join(folds, "order_id", "inner").checkpoint()
-    rows = _cast_numeric(add_group_means(rows, rows.where(F.col("fold") != 0))).checkpoint()
-    train = rows.where(F.col("fold") != 0)
-    hold = rows.where(F.col("fold") == 0)
-    encoders = fit_target_encoders(train).checkpoint()
-    train_x = apply_target_encoders(train, encoders)
-    hold_x = apply_target_encoders(hold, encoders).checkpoint()
+        rows = feats.join(stratified_folds(feats, seed).select("order_id", "fold"), "order_id", "inner").checkpoint()
+    grown = F.col("fold") > 1
+    rows = _cast_numeric(add_group_means(rows, rows.where(grown))).checkpoint()
+    encoders = fit_target_encoders(rows.where(grown)).checkpoint()
+    x = apply_target_encoders(rows, encoders)
     inputs = _matrix_inputs()
     imputer = Imputer(inputCols=inputs, outputCols=[f"{c}_imp" for c in inputs], strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_imp" for c in inputs], outputCol="features")
-    reg = GBTRegressor(labelCol="_label_reg", featuresCol="features", predictionCol="pred_lead",
-                       lossType=p.reg_loss, maxIter=p.reg_iter, maxDepth=p.depth, stepSize=p.step, maxBins=p.max_bins, seed=p.seed)
-    counts = train.groupBy("delay_label").count().collect()
-    n_all = sum(r["count"] for r in counts)
-    weights = {r["delay_label"]: n_all / (2.0 * r["count"]) for r in counts}
-    w_expr = F.lit(1.0)
-    for label, w in weights.items():
-        w_expr = F.when(F.col("delay_label") == label, F.lit(w)).otherwise(w_expr)
-    clf = GBTClassifier(labelCol="_label_clf", featuresCol="features", weightCol="_w",
-                        predictionCol="pred_class",
-                        maxIter=p.clf_iter, maxDepth=p.depth, stepSize=p.step, maxBins=p.max_bins, seed=p.seed)
-    train_x = train_x.withColumns({"_label_reg": F.col("lead_time_days").cast("double"),
-                                   "_label_clf": F.col("delay_label").cast("double"), "_w": w_expr}).checkpoint()
-    reg_model = Pipeline(stages=[imputer, assembler, reg]).fit(train_x)
-    clf_model = Pipeline(stages=[imputer, assembler, clf]).fit(train_x)
-    scored = clf_model.transform(reg_model.transform(hold_x).drop("features"))
-    scored = scored.withColumn("delay_probability", vector_to_array("probability")[1])
-    scored = scored.select("order_id", "ship_mode", F.col("lead_time_days").cast("double").alias("y"),
-                           F.col("pred_lead").alias("p"), F.col("delay_label").alias("label"),
-                           F.col("pred_class").cast("int").alias("pred_class"), "delay_probability").checkpoint()
-    residuals, residual_grid = residual_tables(scored) if with_intervals else (None, None)
-    reg_m = regression_metrics(scored.select("y", "p")).collect()[0].asDict()
-    clf_m = classification_metrics(scored.select(F.col("label").alias("y"), F.col("pred_class").alias("c"),
-                                                 F.col("delay_probability").alias("s"))).collect()[0].asDict()
-    threshold = int(feats.select("threshold").limit(1).collect()[0][0])
-    metrics = {**{k: v for k, v in reg_m.items() if k != "rows"}, **{k: v for k, v in clf_m.items() if k != "rows"},
-               "holdout_rows": reg_m["rows"], "delay_threshold": threshold}
-    imp = clf_model.stages[-1].featureImportances.toArray().tolist()
+    prepare = Pipeline(stages=[imputer, assembler]).fit(x.where(grown))
+    # A fixed order of rows makes the trees the same on every run.
+    x = (prepare.transform(x).select("order_id", "fold", "ship_mode", "lead_time_days", "delay_label", "threshold", "features")
+         .repartition(shuffle_partitions(feats.sparkSession), "order_id").sortWithinPartitions("order_id").checkpoint())
+    return TrainingRows(x, prepare, encoders, int(feats.select("threshold").limit(1).collect()[0][0]))
+
+
+def grow_models(data: TrainingRows, p: ModelParams) -> tuple[GBTRegressionModel, RandomForestRegressionModel, leaves.LeafForest]:
+    """Lead-time model, delay model and its filled leaves.
+
+    Folds 2 and up grow the trees.  Fold 1 tells boosting when to stop and fills the leaves.
+    """
+    x = data.rows.withColumns({"_lead": F.col("lead_time_days").cast("double"), "_settle": F.col("fold") == 1,
+                               "_order": F.log1p(F.greatest(F.lit(0), "lead_time_days").cast("double"))})
+    boosted = GBTRegressor(labelCol="_lead", featuresCol="features", predictionCol="pred_lead", validationIndicatorCol="_settle", validationTol=1e-4,
+                           lossType=p.reg_loss, maxIter=p.iterations, maxDepth=p.depth, stepSize=p.step, maxBins=p.max_bins, seed=p.seed).fit(x.where("fold > 0"))
+    # The logarithm keeps shipments that are months late from deciding the splits.
+    trees = RandomForestRegressor(labelCol="_order", featuresCol="features", numTrees=p.iterations, maxDepth=p.depth, maxBins=p.max_bins,
+                                  minInstancesPerNode=20, subsamplingRate=0.7, seed=p.seed).fit(x.where("fold > 1"))
+    spark = x.sparkSession
+    saved = fresh_work_dir(spark, "forest")
+    trees.save(saved)
+    empty = leaves.read_forest(spark, saved)
+    settle, odd = x.where("_settle"), F.xxhash64("order_id") % 2 == 0
+    half = leaves.fill_leaves(empty, settle.where(odd), "features", "lead_time_days")
+    levels = leaves.settle_levels(half, settle.where(~odd), "features", "lead_time_days").levels
+    return boosted, trees, leaves.fill_leaves(empty, settle, "features", "lead_time_days")._replace(levels=levels)
+
+
+def score_holdout(data: TrainingRows, boosted: GBTRegressionModel, forest: leaves.LeafForest) -> DataFrame:
+    """Actual and predicted lead time, delay label, class, probability and bounds of the rows kept apart."""
+    found = leaves.outlook_column(data.rows.sparkSession, forest, F.col("features"), F.col("threshold"))
+    return boosted.transform(data.rows.where("fold = 0")).withColumn("_o", found).select(
+        "order_id", "ship_mode", F.col("lead_time_days").cast("double").alias("y"), F.greatest(F.lit(0.0), "pred_lead").alias("p"),
+        F.col("delay_label").alias("label"), (F.col("_o.chance") >= 0.5).cast("int").alias("pred_class"), F.col("_o.chance").alias("delay_probability"),
+        F.col("_o.lower").alias("lower_days"), F.col("_o.upper").alias("upper_days")).checkpoint()
+
+
+def holdout_metrics(scored: DataFrame) -> dict:
+    """Figures of both models on the scored hold-out, and the shares of lead times outside the bounds."""
+    lead = regression_metrics(scored.select("y", "p")).first().asDict()
+    delay = classification_metrics(scored.select(F.col("label").alias("y"), F.col("pred_class").alias("c"), F.col("delay_probability").alias("s"))).first().asDict()
+    missed = scored.agg(F.avg((F.col("y") < F.col("lower_days")).cast("double")).alias("below_lower"),
+                        F.avg((F.col("y") > F.col("upper_days")).cast("double")).alias("above_upper")).first().asDict()
+    return {k: v for k, v in (lead | delay | missed).items() if k != "rows"} | {"holdout_rows": lead["rows"]}
+
+
+def fit_models(spark: SparkSession, feats: DataFrame, context: DataFrame, params: ModelParams | None = None,
+               holdout_out: list | None = None, fold_col: str | None = None) -> ModelBundle:
+    """Train both models and measure them on fold 0, which they never see."""
+    p = params or ModelParams()
+    data = training_rows(feats, p.seed, fold_col)
+    boosted, trees, forest = grow_models(data, p)
+    scored = score_holdout(data, boosted, forest)
+    metrics = holdout_metrics(scored) | {"boosted_trees": boosted.getNumTrees, "delay_threshold": data.threshold}
+    imp = trees.featureImportances.toArray().tolist()
     total = sum(imp) or 1.0
     importance = spark.createDataFrame(
         [(f, float(round(v / total * 100.0, 1))) for f, v in zip(MODEL_FEATURES, imp)],
         "feature string, importance_pct double")
     if holdout_out is not None:
         holdout_out.append(scored)
-    return ModelBundle(reg_model, clf_model, encoders, residuals, residual_grid, context, metrics, importance,
-                       threshold)
-
-
-def residual_tables(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Quantiles of the hold-out errors per ship mode and overall: the 10 % / 90 % bounds, and the whole grid."""
-    resid = scored.withColumn("r", F.col("y") - F.col("p"))
-    by_mode = exact_quantiles(resid, ["ship_mode"], "r", {"q10": 0.10, "q90": 0.90}, many_distinct=True)
-    overall = exact_quantiles(resid, [], "r", {"q10": 0.10, "q90": 0.90}, many_distinct=True) \
-        .withColumn("ship_mode", F.lit(None).cast("string"))
-    residuals = by_mode.unionByName(overall).checkpoint()
-    grid_probs = {f"g{int(q * 100):02d}": q for q in RESIDUAL_GRID}
-    gm = exact_quantiles(resid, ["ship_mode"], "r", grid_probs, many_distinct=True)
-    go = exact_quantiles(resid, [], "r", grid_probs, many_distinct=True).withColumn(
-        "ship_mode", F.lit(None).cast("string"))
-    grid_wide = gm.unionByName(go)
-    residual_grid = grid_wide.select("ship_mode", F.explode(F.array(*[
-        F.struct(F.lit(q).alias("p"), F.col(name).alias("q")) for name, q in grid_probs.items()])).alias("_g")) \
-        .select("ship_mode", "_g.p", "_g.q").checkpoint()
-    return residuals, residual_grid
+    return ModelBundle(PipelineModel([*data.prepare.stages, boosted]), forest, data.encoders, context, metrics, importance, data.threshold)
 
 
 def regression_metrics(pairs: DataFrame) -> DataFrame:
@@ -248,34 +253,27 @@ def model_matrix(bundle: ModelBundle, rows: DataFrame) -> DataFrame:
     return apply_target_encoders(_cast_numeric(rows), bundle.encoders)
 
 
+def _threshold_of(bundle: ModelBundle) -> Column:
+    return F.coalesce(F.col("_threshold"), F.lit(bundle.threshold))
+
+
 def score_rows(bundle: ModelBundle, rows: DataFrame) -> DataFrame:
     """Predicted lead time, 10 %/90 % bounds and delay probability for feature rows.
 
-    Rows need the model feature columns and ``_threshold`` (null = the trained one).
+    Rows need the model feature columns and ``_threshold`` (null = the trained one).  A higher
+    threshold never raises the probability.
     """
-    x = model_matrix(bundle, rows)
-    scored = bundle.classifier.transform(bundle.regressor.transform(x).drop("features"))
-    mode_res = bundle.residuals.where(F.col("ship_mode").isNotNull()).select(
-        F.col("ship_mode").alias("_rm"), F.col("q10").alias("_m10"), F.col("q90").alias("_m90"))
-    glob_res = bundle.residuals.where(F.col("ship_mode").isNull()).select(
-        F.col("q10").alias("_g10"), F.col("q90").alias("_g90"))
-    scored = scored.join(F.broadcast(mode_res), scored["ship_mode"] == F.col("_rm"), "left")
-    scored = attach_scalars(scored, F.broadcast(glob_res))
+    scored = bundle.regressor.transform(model_matrix(bundle, rows))
+    scored = scored.withColumn("_o", leaves.outlook_column(rows.sparkSession, bundle.forest, F.col("features"), _threshold_of(bundle)))
     pred = F.greatest(F.col("pred_lead"), F.lit(0.0))
-    lo = F.greatest(pred + F.coalesce("_m10", "_g10"), F.lit(0.0))
-    hi = F.greatest(pred + F.coalesce("_m90", "_g90"), F.lit(0.0))
-    scored = scored.withColumns({"predicted_lead_days": pred, "lower_days": F.least(lo, hi, pred),
-                                 "upper_days": F.greatest(lo, hi, pred)})
-    # One source for every threshold, so that a higher one never raises the probability: the share
-    # of the residual quantiles (per mode, global fallback) that put the lead time at or above it.
-    spread = bundle.residual_grid.groupBy("ship_mode").agg(F.collect_list("q").alias("_q"))
-    scored = scored.join(F.broadcast(spread.where("ship_mode is not null").select(F.col("ship_mode").alias("_gm"), F.col("_q").alias("_mq"))),
-                         F.col("ship_mode") == F.col("_gm"), "left")
-    scored = attach_scalars(scored, F.broadcast(spread.where("ship_mode is null").select(F.col("_q").alias("_gq"))))
-    quantiles = F.coalesce("_mq", "_gq")
-    threshold = F.coalesce(F.col("_threshold"), F.lit(bundle.threshold))
-    reached = F.filter(quantiles, lambda q: F.col("pred_lead") + q >= threshold)
-    return scored.withColumn("delay_probability", F.size(reached) / F.size(quantiles))
+    return scored.withColumns({"predicted_lead_days": pred, "lower_days": F.least("_o.lower", pred), "upper_days": F.greatest("_o.upper", pred),
+                               "delay_probability": F.col("_o.chance")}).drop("_o", "features")
+
+
+def explain_rows(bundle: ModelBundle, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``contributions`` to the delay probability, in the order of ``MODEL_FEATURES``."""
+    x = PipelineModel(bundle.regressor.stages[:-1]).transform(model_matrix(bundle, rows))
+    return x.withColumn("contributions", leaves.contribution_column(rows.sparkSession, bundle.forest, F.col("features"), _threshold_of(bundle)))
 
 
 def risk_band(prob) -> "F.Column":
@@ -292,10 +290,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
     bundle.regressor.write().overwrite().save(f"{path}/regressor")
-    bundle.classifier.write().overwrite().save(f"{path}/classifier")
+    leaves.save_forest(spark, bundle.forest, f"{path}/leaves")
     bundle.encoders.write.mode("overwrite").parquet(f"{path}/encoders")
-    bundle.residuals.write.mode("overwrite").parquet(f"{path}/residuals")
-    bundle.residual_grid.write.mode("overwrite").parquet(f"{path}/residual_grid")
     bundle.context.write.mode("overwrite").parquet(f"{path}/context")
     bundle.importance.write.mode("overwrite").parquet(f"{path}/importance")
     meta = dict(bundle.metrics, threshold=bundle.threshold)
@@ -308,7 +304,6 @@ def load_bundle(spark: SparkSession, path: str) -> ModelBundle | None:
         return None
     meta = json.loads(spark.read.json(f"{path}/meta").collect()[0]["meta"])
     threshold = int(meta.pop("threshold"))
-    return ModelBundle(PipelineModel.load(f"{path}/regressor"), PipelineModel.load(f"{path}/classifier"),
-                       spark.read.parquet(f"{path}/encoders"), spark.read.parquet(f"{path}/residuals"),
-                       spark.read.parquet(f"{path}/residual_grid"), spark.read.parquet(f"{path}/context"),
+    return ModelBundle(PipelineModel.load(f"{path}/regressor"), leaves.load_forest(spark, f"{path}/leaves"),
+                       spark.read.parquet(f"{path}/encoders"), spark.read.parquet(f"{path}/context"),
                        meta, spark.read.parquet(f"{path}/importance"), threshold)

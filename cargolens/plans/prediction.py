@@ -8,9 +8,10 @@ them from there, so a batch of scoring jobs trains at most once.
 from __future__ import annotations
 
 import hashlib
+import json
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.functions.joins import broadcast_if_small
@@ -20,12 +21,13 @@ from cargolens.operators import features as FE
 from cargolens.operators import models as M
 from cargolens.operators import notes as NO
 from cargolens.operators import requests as RQ
+from cargolens.operators import tuning
 from cargolens.operators.rankings import safer_states as _safer_states
 from cargolens.plans.common import landed_path, load_shipments
 from cargolens.session import work_dir
-from cargolens.sources.tables import read_table
+from cargolens.sources.tables import path_exists, read_table
 
-MODEL_VERSION = "5"
+MODEL_VERSION = "6"
 
 
 def _ships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +130,37 @@ def cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- models --------------------------------------------------------------------------
 
+def _trials_path(spark: SparkSession, data_dir: str, trials: int | None = None) -> str:
+    """Where the search of settings for the input as it is now keeps its trials; without a number, its best settings."""
+    key = hashlib.sha1(f"{landed_path(spark, data_dir)}|{MODEL_VERSION}".encode()).hexdigest()[:16]
+    return work_dir(spark, "settings", key, "best" if trials is None else f"trials-{trials}")
+
+
+def saved_settings(spark: SparkSession, data_dir: str) -> M.ModelParams:
+    """The best settings that :func:`tune_delay_models` has found for the input, else the defaults."""
+    path = _trials_path(spark, data_dir)
+    if not path_exists(spark, path):
+        return M.ModelParams()
+    return M.ModelParams(**json.loads(spark.read.schema("settings string").parquet(path).first().settings))
+
+
+def tune_delay_models(spark: SparkSession, data_dir: str, trials: int = 20) -> DataFrame:
+    """Try model settings one after another, each chosen by the results so far, and save the best for the next training."""
+    path = _trials_path(spark, data_dir, trials)
+    schema = "trial int, settings string, mae double, auc double, objective double, best boolean"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        base = M.ModelParams()
+        data = M.training_rows(FE.model_features(_ships(spark, data_dir), mode="strict").checkpoint(), base.seed)
+        found = tuning.search(tuning.measure_settings(data, base), trials, base.seed)
+        rows = [(r["trial"], json.dumps(r["settings"]), r["mae"], r["auc"], r["objective"], r["best"]) for r in found]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    done = spark.read.schema(schema).parquet(path)
+    done.where("best").select("settings").coalesce(1).write.mode("overwrite").parquet(_trials_path(spark, data_dir))
+    return done
+
+
 def model_path(spark: SparkSession, data_dir: str, params: M.ModelParams | None = None) -> str:
-    p = params or M.ModelParams()
+    p = params or saved_settings(spark, data_dir)
     key = hashlib.sha1(f"{landed_path(spark, data_dir)}|{asdict(p)}|{MODEL_VERSION}".encode()).hexdigest()[:16]
     return work_dir(spark, "models", key)
 
@@ -145,7 +176,7 @@ def ensure_models(spark: SparkSession, data_dir: str, params: M.ModelParams | No
     feats = FE.model_features(ships, mode="strict").checkpoint()
     ctx = FE.context_tables(FE.training_frame(ships)).checkpoint()
     holdout: list = []
-    bundle = M.fit_models(spark, feats, ctx, params, holdout_out=holdout)
+    bundle = M.fit_models(spark, feats, ctx, params or saved_settings(spark, data_dir), holdout_out=holdout)
     M.save_bundle(spark, bundle, path)
     holdout[0].write.mode("overwrite").parquet(f"{path}/holdout")
     return M.load_bundle(spark, path)
@@ -256,8 +287,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_metrics(spark: SparkSession, data_dir: str, folds: int = 5,
                             params: M.ModelParams | None = None) -> DataFrame:
-    """Per-fold and mean recall, F1, AUC (classifier) and MAE (regressor) over 5 folds."""
-    p = params or M.ModelParams(reg_iter=20, clf_iter=20, depth=5)
+    """Recall, F1 and AUC of the delay probability and MAE of the lead time, per fold and on average."""
+    p = params or M.ModelParams(iterations=20, depth=5)
     ships = _ships(spark, data_dir)
     feats = FE.model_features(ships, mode="strict").checkpoint()
     ctx = FE.context_tables(FE.training_frame(ships)).checkpoint()
@@ -267,7 +298,7 @@ def cross_validated_metrics(spark: SparkSession, data_dir: str, folds: int = 5,
     for f in range(folds):
         # rotate the fold numbers so that fold f is the hold-out (fold 0) of fit_models
         rotated = base.withColumn("_rot", (F.col("_cv_fold") - f + folds) % folds)
-        bundle = M.fit_models(spark, rotated, ctx, p, fold_col="_rot", with_intervals=False)
+        bundle = M.fit_models(spark, rotated, ctx, p, fold_col="_rot")
         m = bundle.metrics
         rows.append((str(f), m.get("recall"), m.get("f1"), m.get("auc"), m.get("mae")))
     known = [[r[i] for r in rows if r[i] is not None] for i in range(1, 5)]
@@ -359,29 +390,18 @@ def request_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request and feature: change in delay probability when the feature is set to its
-    training baseline (the median the model imputes), sorted by magnitude."""
+    """Per request, what each feature adds to its delay probability, largest first.
+
+    The contributions are exact Shapley values; with the chance of a shipment that nothing is
+    known about they add up to the delay probability of the request.
+    """
     bundle = ensure_models(spark, data_dir)
-    reqs = _request_features(spark, data_dir, with_geo_modes=True)
-    x = FE.attach_context(reqs, bundle.context)
-    x = M.model_matrix(bundle, x)
-    inputs = M.MODEL_NUMERIC + [f"{c}_enc" for c in FE.CATEGORICAL_FEATURES]
-    surrogate = bundle.classifier.stages[0].surrogateDF
-    base = surrogate.select(*[F.col(c).alias(f"_b_{c}") for c in inputs])
-    x = attach_scalars(x.select("request_id", *inputs), base)
-    variant = F.explode(F.sequence(F.lit(-1), F.lit(len(inputs) - 1))).alias("_v")
-    v = x.select("*", variant)
-    v = v.withColumns({c: F.when(F.col("_v") == i, F.col(f"_b_{c}")).otherwise(F.col(c))
-                       for i, c in enumerate(inputs)})
-    prob = bundle.classifier.transform(v).withColumn("_p", M.vector_to_array("probability")[1]) \
-        .select("request_id", "_v", "_p")
-    orig = prob.where(F.col("_v") == -1).select("request_id", F.col("_p").alias("_p0"))
-    names = F.array(*[F.lit(n) for n in M.MODEL_FEATURES])
-    contrib = prob.where(F.col("_v") >= 0).join(orig, "request_id") \
-        .select("request_id", F.element_at(names, F.col("_v") + 1).alias("feature"),
-                (F.col("_p0") - F.col("_p")).alias("contribution"))
-    w = F.row_number().over(Window.partitionBy("request_id")
-                            .orderBy(F.abs("contribution").desc(), F.col("feature").asc()))
-    return contrib.select("request_id", "feature", "contribution", F.abs("contribution").alias("abs_value"),
-                          F.when(F.col("contribution") >= 0, "Increase Risk").otherwise("Reduce Risk")
-                          .alias("direction"), w.cast("int").alias("rank"))
+    x = FE.attach_context(_request_features(spark, data_dir, with_geo_modes=True), bundle.context)
+    x = x.withColumn("_threshold", F.when(F.col("delay_threshold") > 0, F.col("delay_threshold")))
+    pairs = F.arrays_zip(F.array(*[F.lit(f) for f in M.MODEL_FEATURES]).alias("feature"), F.col("contributions").alias("contribution"))
+    ordered = F.array_sort(F.transform(pairs, lambda p: F.struct((-F.abs(p["contribution"])).alias("order"), p["feature"].alias("feature"),
+                                                                 p["contribution"].alias("contribution"))))
+    found = M.explain_rows(bundle, x).select("request_id", F.posexplode(ordered).alias("place", "p"))
+    return found.select("request_id", "p.feature", "p.contribution", F.abs("p.contribution").alias("abs_value"),
+                        F.when(F.col("p.contribution") >= 0, "Increase Risk").otherwise("Reduce Risk").alias("direction"),
+                        (F.col("place") + 1).cast("int").alias("rank"))
