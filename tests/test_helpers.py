@@ -106,7 +106,14 @@ def test_alias_mapping_of_generic_headers():
 
 
 def test_alias_mapping_repeated_name_and_no_match():
-    assert map_header(["lead_time", "Lead Time", "random_col"]) == ["lead_time_days", None, None]
+    assert map_header(["lead_time", "Lead Time", "random_col"]) == [None, "lead_time_days", None]
+    assert map_header(["Mode", "mode", "Mode"]) == [None, "ship_mode", None]
+
+
+def test_csv_fields_of_any_length(spark):
+    field = 'x,""y' * 200_000  # a made-up field of a million characters
+    row = spark.createDataFrame([(f'a,"{field}",b',)], "line string").select(split_csv_line(F.col("line"))).first()
+    assert row[0] == ["a", field.replace('""', '"'), "b"]
 
 
 def test_csv_split_quotes_and_empty_fields(spark):
