@@ -36,9 +36,13 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
 
 
 def keyed_prefix(df: DataFrame, keys: list[str], order: list, sums: list[str] = (),
-                 idx_col: str = "_idx", cum_prefix: str = "_cum_", n_parts: int | None = None) -> DataFrame:
+                 idx_col: str = "_idx", cum_prefix: str = "_cum_", n_parts: int | None = None,
+                 back: dict[str, tuple[str, int]] | None = None) -> DataFrame:
     """Add a per-key 1-based row index and inclusive running sums in ``order``.
 
+    ``back`` names columns for the running sum of a column so many rows before, null where the
+    key has fewer.  Only the last rows of a range partition are handed on to the next one.
+
     ``order`` must make rows unique within a key for a deterministic index.  The
     range-partitioned rows are materialised once (a reliable checkpoint in the shared
     folder), so this call runs a job.
@@ -66,9 +70,33 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list, sums: list[str] =
     out = out.withColumn(idx_col, (F.col("_on") + F.col("_lidx")).cast("bigint"))
     for c in sums:
         out = out.withColumn(f"{cum_prefix}{c}", F.col(f"_os_{c}") + F.col(f"_lsum_{c}"))
+    if back:
+        out = _rows_back(out, ranged, totals, offsets, keys, w_local, w_run, back)
     return out.drop("_pid", "_lidx", "_on", *[f"_lsum_{c}" for c in sums], *[f"_os_{c}" for c in sums])
 
 
+def _rows_back(out: DataFrame, ranged: DataFrame, totals: DataFrame, offsets: DataFrame, keys: list[str], w_local, w_run,
+               back: dict[str, tuple[str, int]]) -> DataFrame:
+    """Add earlier running sums: a plain lag inside a range partition, the handed-on rows at its beginning."""
+    reach = max(k for _, k in back.values())
+    split = totals.withColumn("_more", F.lead("_pid").over((Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_pid"))) \
+        .where("_more is not null").select("_pid", *keys, F.col("_tn").alias("_end"))
+    used = sorted({c for c, _ in back.values()})
+    # Keys in several partitions are at most as many as partitions, each with ``reach`` rows.
+    handed = join_on_keys(ranged, F.broadcast(split), ["_pid", *keys])
+    handed = handed.withColumns({"_lidx": F.row_number().over(w_local)} | {f"_h_{c}": F.sum(c).over(w_run) for c in used}) \
+        .where(F.col("_lidx") > F.col("_end") - reach)
+    handed = join_on_keys(handed, F.broadcast(offsets), ["_pid", *keys]).select(
+        *keys, (F.col("_on") + F.col("_lidx")).alias("_at"), *[(F.col(f"_os_{c}") + F.col(f"_h_{c}")).alias(f"_h_{c}") for c in used])
+    handed = handed.checkpoint()
+    for name, (c, k) in back.items():
+        rows = handed.select(*keys, (F.col("_at") + k).alias("_want"), F.col(f"_h_{c}").alias("_handed"))
+        near = F.col(f"_os_{c}") + F.lag(f"_lsum_{c}", k).over(w_local)
+        wanted = out.withColumns({name: near, "_want": F.when(F.col("_lidx") <= k, F.col("_on") + F.col("_lidx")).otherwise(-1)})
+        out = join_on_keys(wanted, F.broadcast(rows), [*keys, "_want"], "left").withColumn(name, F.coalesce(name, "_handed")).drop("_want", "_handed")
+    return out
+
+
 def global_row_number(df: DataFrame, order: list, name: str = "row_number") -> DataFrame:
     """1-based position of each row in ``order`` over the whole frame."""
     return keyed_prefix(df, [], order, idx_col=name)

@@ -122,13 +122,10 @@ def route_history_features(train: DataFrame, mode: str = "reference") -> DataFra
                                             F.avg(F.col("delay_label").cast("double")).alias("_r_delay"))
     pref = keyed_prefix(rows.withColumn("_lead", F.col("lead_time_days").cast("long"))
                         .withColumn("_dl", F.col("delay_label").cast("long")),
-                        ["route"], [F.col("order_date").asc(), F.col("order_id").asc()], sums=["_lead", "_dl"])
+                        ["route"], [F.col("order_date").asc(), F.col("order_id").asc()], sums=["_lead", "_dl"],
+                        back={f"_s_back{k}": ("_lead", k + 1) for k in (7, 30)})
     pref = pref.withColumn("_prev_sum", F.col("_cum__lead") - F.col("_lead")) \
         .withColumn("_prev_dl", F.col("_cum__dl") - F.col("_dl"))
-    lookup = pref.select("route", F.col("_idx").alias("_j"), F.col("_cum__lead").alias("_s"))
-    for k in (7, 30):
-        back = lookup.select("route", (F.col("_j") + (k + 1)).alias("_idx"), F.col("_s").alias(f"_s_back{k}"))
-        pref = pref.join(back, ["route", "_idx"], "left")
     earlier = F.col("_idx") - 1
     have_earlier = earlier > 0
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from cargolens.functions.numeric import minmax_scaled, round_half_even
 from cargolens.functions.ordered import dense_rank_by, exact_quantiles, global_row_number, keyed_prefix
 from cargolens.functions.text import clean_title, squish
 from cargolens.operators.timeseries import forecast_linear, forecast_seasonal
-from cargolens.operators.uploads import map_header, split_csv_line
+from cargolens.operators.uploads import map_header, split_csv_line, upload_file_check
+from cargolens.streaming.jobs import record_date
 
 
 def test_title_case_matches_python_title(spark):
@@ -123,6 +126,19 @@ def test_csv_split_quotes_and_empty_fields(spark):
     assert got == [["a", "b,c", "", 'say "hi"'], [""], ["x", ""], ["$1,200.00", "TX"], ["", "a", "b"], ["", "", ""]]
 
 
+def test_file_digest_is_that_of_its_bytes(spark):
+    files = {"a.csv": ["days,mode,state", "3,Air,TX", "3,Air,TX", "é,,"], "b.csv": ["days"], "c.txt": [f"{i}," for i in range(25_000)]}  # made-up uploads
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "file_name string, line_no int, line string").repartition(6)
+    got = {r.file_name: (r.fingerprint, r.data_rows) for r in upload_file_check(table).collect()}
+    assert got == {name: ("upload-" + hashlib.md5("".join(f"{x}\n" for x in lines).encode()).hexdigest()[:12], len(lines) - 1) for name, lines in files.items()}
+
+
+def test_live_dates_have_one_form(spark):
+    rows = spark.createDataFrame([("2024-03-05",), ("3/5/2024",), ("2024-03-05 10:00:00",), ("2024-02-31",), (None,)], "d string")
+    assert [r[0] and str(r[0])[:10] for r in rows.select(record_date("d")).collect()] == ["2024-03-05", None, None, None, None]
+
+
 def test_upload_dates_may_spell_the_month(spark):
     rows = spark.createDataFrame([("23-Aug-2022",), ("5-JAN-2021",), ("2022-08-23",), ("31-Feb-2022",), ("soon",)], "d string")
     got = [r[0] and str(r[0])[:10] for r in rows.select(parse_upload_date("d")).collect()]
