@@ -24,7 +24,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     ``system`` keep that role and have no perspective.
 
     Dialogues longer than ``turns_per_part`` turn numbers continue in further parts, so no row
-    or task grows with a dialogue's length; a part is rendered for those who speak in it.  Exact
+    grows with a dialogue's length.  Each part is rendered for all participants of the dialogue and
+    begins with the system turns of the first part.  Exact
     repeats of a turn count once; different texts under one turn number follow each other in text
     order.  A turn without conversation or number stands alone (part null).  A null speaker is
     called ``unknown``, a null text is empty.
@@ -37,8 +38,15 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
         "_alone": F.when(F.col("_conversation").isNull() | F.col("turn").isNull(), F.md5(F.concat_ws("\n", "turn", "who", "text")))})
     parts = (placed.groupBy("_conversation", "part", "_alone")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "who", "text"))).alias("turns")))
+    long = placed.where(F.col("part") > 0).select("_conversation").distinct()
+    opening = F.when((F.col("part") == 0) & (F.col("who") == system), F.struct("turn", "who", "text"))
+    shared = placed.where("part is not null").join(long, "_conversation", "left_semi").groupBy("_conversation").agg(
+        F.sort_array(F.collect_list(opening)).alias("_opening"), F.collect_set(F.when(F.col("who") != system, F.col("who"))).alias("_speakers"))
+    parts = parts.join(shared, "_conversation", "left")
     speakers = F.array_distinct(F.transform(F.filter("turns", lambda t: t.who != system), lambda t: t.who))
-    each = parts.select("*", F.explode(speakers).alias("perspective"))
+    speakers = F.when(F.col("part").isNotNull(), F.coalesce("_speakers", speakers)).otherwise(speakers)
+    turns = F.when((F.col("part") > 0) & F.col("_opening").isNotNull(), F.concat("_opening", "turns")).otherwise(F.col("turns"))
+    each = parts.select("_conversation", "part", turns.alias("turns"), F.explode(speakers).alias("perspective"))
 
     own = lambda t: t.who == F.col("perspective")
     head = lambda t: F.concat(F.lit(OPEN), F.when(own(t), "assistant").when(t.who == system, "system")

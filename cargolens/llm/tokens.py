@@ -16,7 +16,9 @@ from cargolens.session import ship_package
 
 COMMON_PIECES = 200_000  # joined inside the tasks: a third of all words may be one piece
 _MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
-_EXACT = re.compile(r"[\x1c-\x1f\u03a3]|<\|")  # no white space, letters whose lower case depends on their place, special strings
+# No white space, letters whose lower case depends on their place, accents of their own (which some letters
+# take up in lower case only), special strings.
+_EXACT = re.compile(r"[\x1c-\x1f\u03a3\u0300-\u036f]|<\|")
 _CHUNK = re.compile(r"[^ \t\n\r]+")
 
 
@@ -29,7 +31,7 @@ def count_pieces(texts: Iterable[str | None]) -> Counter:
     pieces = Counter()
     for chunk, n in chunks.items():
         word = chunk.rstrip(_MARKS)
-        if len(word) < len(chunk) and word.isalpha():
+        if len(word) < len(chunk) and word.isalpha() and word.lower().isalpha():
             pieces[word] += n
             pieces[chunk[len(word):]] += n
         else:

@@ -22,3 +22,15 @@ def test_long_dialogues_continue_in_parts(spark):
     found = rotate_perspectives(turns, turns_per_part=4).orderBy("part", "perspective").collect()
     assert [(r.part, r.perspective, r.n_own) for r in found] == [(0, "a", 2), (0, "b", 2), (1, "a", 2), (1, "b", 2), (2, "a", 1), (2, "b", 1)]
     assert rotate_perspectives(turns.limit(0)).count() == 0
+
+
+def test_parts_keep_system_turns_and_participants(spark):
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "cy", "Only once")] + [(1, i, "ab"[i % 2], f"turn {i}") for i in range(2, 2000)]
+    rows += [(2, 0, "system", "Other rules."), (2, 1, "a", "x" * 300_000)]  # a very long text
+    found = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.part, r.perspective) for r in found if r.conv_id == 1} == {(p, who) for p in range(4) for who in ("a", "b", "cy")}
+    for r in found:
+        lines = [(turn, role, text) for conv, turn, role, text in rows if conv == r.conv_id and (turn // 512 == r.part or role == "system")]
+        names = {"system": "system", r.perspective: "assistant"}
+        assert r.text == "".join(f"<|im_start|>{names.get(role, f'user name={role}')}\n{text}<|im_end|>\n" for _, role, text in lines)
+        assert [r.text[s.start:s.end] for s in r.loss_spans] == [f"{text}<|im_end|>" for _, role, text in lines if role == r.perspective]
