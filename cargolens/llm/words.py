@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from cargolens.llm.tables import with_fields
 from cargolens.session import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _RNG = np.random.default_rng(20240229)
 _BYTE_VALUE = _RNG.integers(0, 2**64, 256, dtype=np.uint64)
