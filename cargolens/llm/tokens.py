@@ -17,8 +17,8 @@ from cargolens.session import ship_package
 COMMON_PIECES = 200_000  # joined inside the tasks: a third of all words may be one piece
 _MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 # No white space, letters whose lower case depends on their place, accents of their own (which some letters
-# take up in lower case only), special strings.
-_EXACT = re.compile(r"[\x1c-\x1f\u03a3\u0300-\u036f]|<\|")
+# take up in lower case only).
+_EXACT = re.compile(r"[\x1c-\x1f\u03a3\u0300-\u036f]")
 _CHUNK = re.compile(r"[^ \t\n\r]+")
 
 
@@ -26,8 +26,8 @@ def count_pieces(texts: Iterable[str | None]) -> Counter:
     """Pre-tokens of the texts and their numbers: between white space, lower case, marks behind a word apart."""
     chunks = Counter()
     for text in texts:
-        if text:
-            chunks.update(_CHUNK.findall(text) if _EXACT.search(text) else text.lower().split())
+        if text:  # special strings begin with <|
+            chunks.update(_CHUNK.findall(text) if "<|" in text or _EXACT.search(text) else text.lower().split())
     pieces = Counter()
     for chunk, n in chunks.items():
         word = chunk.rstrip(_MARKS)
