@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import parse_date
 from cargolens.functions.joins import broadcast_if_small
 from cargolens.functions.numeric import attach_scalars, haversine_km, round_half_even
+from cargolens.functions.ordered import keyed_prefix
 from cargolens.functions.text import clean_title, clean_upper, squish
 from cargolens.operators.clean import resolve_factory_coords, state_lookup
-from cargolens.operators.features import calendar_columns, priority_from_mode, units_bucket, units_bucket_code
+from cargolens.operators.features import calendar_columns, units_bucket, units_bucket_code
 from cargolens.operators.summaries import sla_target
 from cargolens.schema import PRIORITIES, PRIORITY_COST_FACTOR
 
@@ -131,8 +132,9 @@ def cost_estimate(req: DataFrame, ships: DataFrame, priority_col: str = "priorit
 def route_benchmark(req: DataFrame, ships: DataFrame, predicted: DataFrame) -> DataFrame:
     """History of similar shipments (state + mode, else state, else all) per request.
 
-    ``predicted`` carries (request_id, predicted_lead_days).  The percentile counts
-    similar rows at or below the prediction from per-group lead-time histograms.
+    ``predicted`` carries (request_id, predicted_lead_days).  For the percentile, requests are
+    sorted among the distinct lead times of their group, and the running count of shipments
+    is carried forward to each: one row per request, however long the history.
     """
     def level_stats(keys: list[str], tag: str) -> DataFrame:
         g = ships.groupBy(*keys) if keys else ships.groupBy()
@@ -149,25 +151,15 @@ def route_benchmark(req: DataFrame, ships: DataFrame, predicted: DataFrame) -> D
             .otherwise(F.col(f"_{m}_al")) for m in ["n", "avg", "min", "max"]}
     r = r.withColumns({"similar_cases": pick["n"].cast("bigint"), "historical_avg": pick["avg"].cast("double"),
                        "historical_best": pick["min"].cast("double"), "historical_worst": pick["max"].cast("double")})
-    # rows at or below the prediction, from (group, lead, count) histograms
-    hist = ships.groupBy("state", "ship_mode", "lead_time_days").agg(F.count(F.lit(1)).alias("_c"))
-    q = r.select("request_id", "state", "ship_mode", "_level", "predicted_lead_days")
-    h_sm = hist.select(F.col("state").alias("_hs"), F.col("ship_mode").alias("_hm"), "lead_time_days", "_c")
-    at_sm = q.where(F.col("_level") == "sm").join(h_sm, (F.col("state") == F.col("_hs"))
-                                                  & (F.col("ship_mode") == F.col("_hm")))
-    h_st = hist.groupBy(F.col("state").alias("_hs"), "lead_time_days").agg(F.sum("_c").alias("_c"))
-    at_st = q.where(F.col("_level") == "st").join(h_st, F.col("state") == F.col("_hs"))
-    h_al = hist.groupBy("lead_time_days").agg(F.sum("_c").alias("_c"))
-    at_al = q.where(F.col("_level") == "al").join(F.broadcast(h_al), how="inner")
-    below = at_sm.select("request_id", "predicted_lead_days", "lead_time_days", "_c") \
-        .unionByName(at_st.select("request_id", "predicted_lead_days", "lead_time_days", "_c")) \
-        .unionByName(at_al.select("request_id", "predicted_lead_days", "lead_time_days", "_c"))
-    below = below.groupBy("request_id").agg(
-        F.sum(F.when(F.col("lead_time_days") <= F.col("predicted_lead_days"), F.col("_c")).otherwise(0))
-        .alias("_below"))
-    out = r.join(below, "request_id", "left")
+    group = {"_state": F.when(F.col("_level") != "al", F.col("state")), "_mode": F.when(F.col("_level") == "sm", F.col("ship_mode"))}
+    counts = ships.where("lead_time_days is not null").groupBy("state", "ship_mode", "lead_time_days").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_level", F.explode(F.array(F.lit("sm"), F.lit("st"), F.lit("al")))).withColumns(group) \
+        .groupBy("_level", *group, F.col("lead_time_days").cast("double").alias("_at")).agg(F.sum("_c").alias("_c"))
+    asked = r.withColumns(group | {"_at": F.col("predicted_lead_days").cast("double"), "_asked": F.lit(True)})
+    # Without ``_asked``, the shipments of a lead time sort before the requests that expect just that.
+    out = keyed_prefix(asked.unionByName(counts, allowMissingColumns=True), ["_level", *group], ["_at", "_asked"], sums=["_c"]).where("_asked")
     pct = F.when(F.col("predicted_lead_days").isNotNull(),
-                 F.lit(100.0) * F.coalesce(F.col("_below"), F.lit(0)) / F.greatest(F.col("similar_cases"), F.lit(1)))
+                 F.lit(100.0) * F.coalesce(F.col("_cum__c"), F.lit(0)) / F.greatest(F.col("similar_cases"), F.lit(1)))
     return out.select("request_id", "similar_cases", "historical_avg", "historical_best", "historical_worst",
                       pct.alias("percentile"))
 
@@ -217,7 +209,3 @@ def best_mode(decisions: DataFrame) -> DataFrame:
 
 def priorities_frame(spark) -> DataFrame:
     return spark.createDataFrame([(p,) for p in PRIORITIES], "priority string")
-
-
-def priority_from_ship_mode(mode: Column) -> Column:
-    return priority_from_mode(mode)

@@ -39,6 +39,15 @@ def test_cost_estimate(spark, ships):
     assert got[3] == (None, "unknown priority")
 
 
+def test_benchmark_ranks_predictions_among_similar_shipments(spark, ships):
+    reqs = spark.createDataFrame([(1, "EAST", "Air", 3.0), (2, "EAST", "Rail", 4.0), (3, None, "Air", 10.5), (4, "EAST", "Air", None),
+                                  (5, "WEST", "Sea", 10.0), (6, "EAST", "Air", 1.0)],
+                                 "request_id long, state string, ship_mode string, predicted_lead_days double")
+    got = {r.request_id: tuple(r)[1:] for r in RQ.route_benchmark(reqs.drop("predicted_lead_days"), ships, reqs).collect()}
+    assert got == {1: (2, 3, 2, 4, 50), 2: (3, 6, 2, 12, pytest.approx(200 / 3)), 3: (4, 7, 2, 12, 75), 4: (2, 3, 2, 4, None),
+                   5: (1, 10, 10, 10, 100), 6: (2, 3, 2, 4, 0)}
+
+
 def test_context_falls_back_from_route_to_state_mode_and_all(spark, ships):
     reqs = spark.createDataFrame([(1, "Mill -> EAST", "EAST", "North", "Air", "Mill"), (2, "Dock -> EAST", "EAST", "West", "Air", "Dock"),
                                   (3, "X -> Y", "Y", None, "Sea", "X"), (4, "X -> Y", "Y", None, "Rail", "X")],
