@@ -155,7 +155,7 @@ def route_benchmark(req: DataFrame, ships: DataFrame, predicted: DataFrame) -> D
     counts = ships.where("lead_time_days is not null").groupBy("state", "ship_mode", "lead_time_days").agg(F.count(F.lit(1)).alias("_c"))
     counts = counts.withColumn("_level", F.explode(F.array(F.lit("sm"), F.lit("st"), F.lit("al")))).withColumns(group) \
         .groupBy("_level", *group, F.col("lead_time_days").cast("double").alias("_at")).agg(F.sum("_c").alias("_c"))
-    asked = r.withColumns(group | {"_at": F.col("predicted_lead_days").cast("double"), "_asked": F.lit(True)})
+    asked = r.withColumns(group | {"_at": F.col("predicted_lead_days").cast("double"), "_asked": F.lit(True), "_c": F.lit(0)})
     # Without ``_asked``, the shipments of a lead time sort before the requests that expect just that.
     out = keyed_prefix(asked.unionByName(counts, allowMissingColumns=True), ["_level", *group], ["_at", "_asked"], sums=["_c"]).where("_asked")
     pct = F.when(F.col("predicted_lead_days").isNotNull(),

@@ -46,6 +46,9 @@ def test_benchmark_ranks_predictions_among_similar_shipments(spark, ships):
     got = {r.request_id: tuple(r)[1:] for r in RQ.route_benchmark(reqs.drop("predicted_lead_days"), ships, reqs).collect()}
     assert got == {1: (2, 3, 2, 4, 50), 2: (3, 6, 2, 12, pytest.approx(200 / 3)), 3: (4, 7, 2, 12, 75), 4: (2, 3, 2, 4, None),
                    5: (1, 10, 10, 10, 100), 6: (2, 3, 2, 4, 0)}
+    many = spark.range(200).selectExpr("id as request_id", "'EAST' as state", "'Air' as ship_mode", "5 + id / 10 as predicted_lead_days")
+    found = RQ.route_benchmark(many.drop("predicted_lead_days"), ships, many).collect()  # more requests than one sorted partition holds
+    assert len(found) == 200 and {r.percentile for r in found} == {100}
 
 
 def test_context_falls_back_from_route_to_state_mode_and_all(spark, ships):
