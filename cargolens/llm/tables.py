@@ -9,22 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cargolens.session import fresh_work_dir
+from cargolens.session import materialise
 
 FILTER_BITS = 1 << 24
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor reaches, so a lost executor costs
-    only its running tasks, and joins see the table's true size.
-    """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_fields(schema: StructType, more: str) -> StructType:
     """``schema`` with the fields of a DDL text behind its own."""
     return StructType([*schema.fields, *StructType.fromDDL(more).fields])
