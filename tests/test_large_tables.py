@@ -22,3 +22,14 @@ def test_rows_are_sorted_after_they_went_to_their_order_id(spark):
     assert sorted(tuple(r) for r in kept.select("order_id", "row_id", "city").collect()) == [("a", 1, "first"), ("b", 3, "only")]
     plan = plan_of(keep_first_per_order(rows, ["row_id"]))
     assert plan.rfind("SortAggregate") < plan.find("Exchange")
+
+
+def test_shipments_are_scored_once(spark):
+    rows = spark.range(200).select(F.col("id").cast("string").alias("order_id"), F.lit("r").alias("route_label"), F.lit("m").alias("ship_mode"),
+                                   F.when(F.col("id") == 7, 90).otherwise(F.col("id") % 5).alias("lead_time_days"), F.lit(1).alias("units"),
+                                   F.lit(2.0).alias("sales"), F.lit(1.0).alias("cost"), F.lit(None).cast("double").alias("route_distance_km"))
+    found = anomaly_isolation(rows)
+    assert not any(step in plan_of(found) for step in ("MapInPandas", "SortMergeJoin", "HashJoin"))
+    expected = {r.order_id: r.lead_time_zscore for r in anomaly_zscore(rows).collect()}
+    got = {r.order_id: r for r in found.collect()}
+    assert {k: r.lead_time_zscore for k, r in got.items()} == pytest.approx(expected) and got["7"].anomaly_flag
