@@ -17,7 +17,7 @@ def extract_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the cleaned shipments as JSON-lines files and return (order_id, record)."""
+    """Write the cleaned shipments as JSON-lines files, packed by gzip, and return (order_id, record)."""
     return _export(spark, data_dir, output_dir)[0]
 
 
@@ -32,5 +32,5 @@ def _export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     # a caller's folder is never replaced; the default one under the shared folder is ours
     mode = "errorifexists" if output_dir else "overwrite"
     target = output_dir or work_dir(spark, "records", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    recs.select("record").write.mode(mode).text(target)
+    recs.select("record").write.mode(mode).text(target, compression="gzip")
     return recs, target

@@ -33,3 +33,11 @@ def test_shipments_are_scored_once(spark):
     expected = {r.order_id: r.lead_time_zscore for r in anomaly_zscore(rows).collect()}
     got = {r.order_id: r for r in found.collect()}
     assert {k: r.lead_time_zscore for k, r in got.items()} == pytest.approx(expected) and got["7"].anomaly_flag
+
+
+def test_exported_records_are_packed(spark, data_root, tmp_path):
+    target = str(tmp_path / "records")
+    exported = notes.records_export(spark, f"{data_root}/sf0.001", target)
+    files = [p.name for p in (tmp_path / "records").iterdir() if p.name.startswith("part-")]
+    assert files and all(name.endswith(".gz") for name in files)
+    assert sorted(r.value for r in spark.read.text(target).collect()) == sorted(r.record for r in exported.collect())
