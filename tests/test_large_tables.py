@@ -41,3 +41,10 @@ def test_exported_records_are_packed(spark, data_root, tmp_path):
     files = [p.name for p in (tmp_path / "records").iterdir() if p.name.startswith("part-")]
     assert files and all(name.endswith(".gz") for name in files)
     assert sorted(r.value for r in spark.read.text(target).collect()) == sorted(r.record for r in exported.collect())
+
+
+def test_imported_records_come_from_packed_files(spark, data_root, tmp_path):
+    target = str(tmp_path / "records")
+    exported = notes.records_export(spark, f"{data_root}/sf0.001", target)
+    assert "gz" in spark.read.text(target).inputFiles()[0]
+    assert notes.records_import(spark, f"{data_root}/sf0.001", target).count() == exported.count()
