@@ -35,6 +35,11 @@ def test_shipments_are_scored_once(spark):
     assert {k: r.lead_time_zscore for k, r in got.items()} == pytest.approx(expected) and got["7"].anomaly_flag
 
 
+def test_profiles_read_written_features(spark, data_root):
+    found = prediction._model_features(spark, f"{data_root}/sf0.001", ["units", "rolling_7"])
+    assert found.columns == ["units", "rolling_7"] and "Window" not in plan_of(found)
+
+
 def test_exported_records_are_packed(spark, data_root, tmp_path):
     target = str(tmp_path / "records")
     exported = notes.records_export(spark, f"{data_root}/sf0.001", target)
