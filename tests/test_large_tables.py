@@ -53,3 +53,20 @@ def test_imported_records_come_from_packed_files(spark, data_root, tmp_path):
     exported = notes.records_export(spark, f"{data_root}/sf0.001", target)
     assert "gz" in spark.read.text(target).inputFiles()[0]
     assert notes.records_import(spark, f"{data_root}/sf0.001", target).count() == exported.count()
+
+
+def test_bounds_match_the_whole_distribution():
+    rng = np.random.default_rng(3)
+    share = rng.random((6, leaves.DAYS)) ** 8
+    reach = np.concatenate([np.cumsum((share / share.sum(1, keepdims=True))[:, ::-1], 1)[:, ::-1], np.zeros((6, 1))], 1).astype(np.float32)
+    # Two trees of one split each.
+    forest = leaves.LeafForest(np.array([0, -1, -1, 1, -1, -1]), np.full(6, 0.5), np.array([1, -1, -1, 4, -1, -1]), np.array([2, -1, -1, 5, -1, -1]),
+                               np.ones(6), np.array([0, 3]), reach)
+    x = rng.random((40, 2))
+    below = 1 - np.mean([reach[leaf] for leaf in leaves.leaves_of(forest, x).T], 0)
+    found = leaves.outlook(forest, x, np.full(40, 9))
+    for name, q in (("lower", 0.1), ("upper", 0.9)):
+        day, row = (below[:, 1:] < q).sum(1), np.arange(40)
+        exact = day - 0.5 + (q - below[row, day]) / (below[row, day + 1] - below[row, day])
+        assert np.allclose(found[name], np.maximum(exact, 0), atol=1e-3)
+    assert isinstance(found, pd.DataFrame) and np.allclose(found.chance, 1 - below[:, 9])
