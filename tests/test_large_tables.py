@@ -55,6 +55,14 @@ def test_imported_records_come_from_packed_files(spark, data_root, tmp_path):
     assert notes.records_import(spark, f"{data_root}/sf0.001", target).count() == exported.count()
 
 
+def test_folds_are_dealt_beside_other_columns(spark):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("order_id"), (F.col("id") % 4 == 0).cast("int").alias("delay_label"), "id")
+    dealt = M.add_folds(rows).toPandas()
+    assert list(dealt.columns) == ["order_id", "delay_label", "id", "fold"] and (dealt.id.astype(str) == dealt.order_id).all()
+    same = M.stratified_folds(rows).toPandas().set_index("order_id").fold
+    assert dealt.set_index("order_id").fold.to_dict() == same.to_dict()
+
+
 def test_bounds_match_the_whole_distribution():
     rng = np.random.default_rng(3)
     share = rng.random((6, leaves.DAYS)) ** 8
