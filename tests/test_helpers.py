@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from cargolens.functions.ordered import dense_rank_by, exact_quantiles, global_r
 from cargolens.functions.text import clean_title, squish
 from cargolens.operators.timeseries import forecast_linear, forecast_seasonal
 from cargolens.operators.uploads import map_header, split_csv_line, upload_file_check
+from cargolens.session import materialise
 from cargolens.streaming.jobs import record_date
 
 
@@ -148,3 +150,15 @@ def test_upload_dates_may_spell_the_month(spark):
 def test_no_forecast_without_months(spark):
     none = spark.createDataFrame([], "order_month date, avg_lead_time double, delay_rate double")
     assert forecast_linear(none).count() == 0 and forecast_seasonal(none).count() == 0
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    kept = lambda: {f for f in files.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = kept()
+    rows = materialise(spark.range(50_000).repartition(5, "id"), "rows")
+    for _ in range(50):
+        if kept() <= before:
+            break
+        time.sleep(0.1)
+    assert kept() <= before and rows.count() == 50_000
