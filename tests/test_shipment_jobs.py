@@ -82,3 +82,13 @@ def test_missing_workbook_columns_are_reported(spark, tmp_path):
     with pytest.raises(ValueError, match="missing required column: ship_date"):
         common.land_shipments(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out/validation_messages")).count() == 11
+
+
+def test_report_is_written_once_a_job_asks_for_it(spark, data_root, tmp_path):
+    for table in common.CLEAN_INPUTS:
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    kept = common.load_shipments(spark, str(tmp_path)).count()
+    report = f"{common.landed_path(spark, str(tmp_path))}/quality_report"
+    assert not common.path_exists(spark, report)
+    found = common.landed_quality_report(spark, str(tmp_path)).first()
+    assert common.path_exists(spark, report) and found.raw_rows - found.removed_rows == kept
