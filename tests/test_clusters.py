@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 
 from cargolens.operators import clusters as C
+from cargolens.plans import dashboard
 
 KINDS = ("region string, factory string, state string, route_label string, avg_lead_time double, delay_rate double, "
          "shipments bigint, avg_distance_km double")
@@ -57,3 +58,8 @@ def test_equal_routes_share_a_cluster_and_few_routes_stand_alone(found):
 
 def test_no_routes_no_rows(spark):
     assert C.route_clusters_by_region(spark.createDataFrame([], KINDS)).isEmpty()
+
+
+def test_route_figures_are_worked_out_once(spark, data_root):
+    files = dashboard.route_summary(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("/landed/" in f for f in files)
