@@ -33,3 +33,10 @@ def test_forest_takes_one_pass_per_level(spark, shipments):
     full = leaves.fill_leaves(trees, shipments.where("settle"), "x", "lead")
     late = leaves.outlook(full, np.array([[0.9, 0.9, 0.5], [0.1, 0.1, 0.5]]), np.array([9, 9])).chance
     assert late[0] > 0.7 and late[1] < 0.25
+
+
+def test_order_of_rows_changes_no_tree(shipments):
+    rows = [boosting.bin_rows(x, "x", "lead", "settle", 64, "id") for x in (shipments, shipments.repartition(7, "b").sortWithinPartitions("a"))]
+    assert all(np.array_equal(a, b) for a, b in zip(*[r.cuts for r in rows])) and len(rows[0].cuts[0]) == 63
+    for grow in (lambda r: grow_forest(r, np.log1p, trees=5, depth=3).forest, lambda r: boosting.boost_binned(r, 5, 3, 0.3)):
+        assert all(np.array_equal(a, b) for a, b in zip(*map(grow, rows)))
